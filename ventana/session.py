@@ -63,3 +63,35 @@ def dataset_key(tables_dir: str) -> str:
 def state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Per-job, per-dataset folder under the shared work folder."""
     return f"{work_dir(spark)}/{job}/{dataset_key(tables_dir)}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas-backed steps).
+
+    The package is zipped once per SparkContext and added with ``addPyFile``; Spark
+    copies it to every executor and puts it on the workers' import path.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    target_dir = work_dir(spark)
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        target_dir = tempfile.mkdtemp(prefix="ventana-pylib-")
+    target_dir = target_dir.replace("file://", "").replace("file:", "")
+    os.makedirs(target_dir, exist_ok=True)
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="pylib-", dir=target_dir), "ventana.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))
