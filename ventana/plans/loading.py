@@ -49,10 +49,11 @@ def apply_uploads(store: LedgerStore, start: DataFrame, uploads: DataFrame) -> D
         .filter(F.col("_ok") & (F.coalesce("_good", F.lit(0)) > 0))
         .select("file_id", F.col("uploaded_at").alias("_up"), "replace_data")
     )
-    new_rows = good.join(files, "file_id", "inner")
-    if new_rows.isEmpty() and latest is not None:
-        store.commit(current, pending.select("file_id").unionByName(store.applied_files()), next_base)
+    if pending.isEmpty():
+        if latest is None:
+            store.commit(current, store.applied_files(), next_base)
         return store.read()
+    new_rows = good.join(files, "file_id", "inner")
 
     # Global load order over all new rows: (upload time, file id, row number).
     ranked = rank_rows(
