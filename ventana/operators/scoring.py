@@ -66,7 +66,7 @@ def _margin_points(v: Column, m: Column) -> Column:
 
 
 def rule_points(venta: Column, mb: Column, tipo: Column | None, categoria: Column | None, name: Column,
-                sales_bands=SALES_BANDS, use_text: bool = True) -> Column:
+                sales_bands=SALES_BANDS, use_text: bool = True, jitter: bool = True) -> Column:
     """The additive rule score in basis points (an integer in [500, 9500])."""
     v = F.coalesce(venta, F.lit(0))
     m = F.coalesce(mb, F.lit(0))
@@ -74,20 +74,22 @@ def rule_points(venta: Column, mb: Column, tipo: Column | None, categoria: Colum
     if use_text:
         pts = pts + _first_word(F.coalesce(tipo, F.lit(UNKNOWN)), TYPE_WORDS)
         pts = pts + _first_word(F.coalesce(categoria, F.lit(UNKNOWN)), CATEGORY_WORDS)
-    pts = pts + jitter_points(F.coalesce(name, F.lit(UNKNOWN)))
+    if jitter:
+        pts = pts + jitter_points(F.coalesce(name, F.lit(UNKNOWN)))
     return F.least(F.greatest(pts, F.lit(CLAMP_POINTS[0])), F.lit(CLAMP_POINTS[1])).cast("int")
 
 
-def rule_scorer(df: DataFrame) -> DataFrame:
+def rule_scorer(df: DataFrame, jitter: bool = True) -> DataFrame:
     """The default scorer: sales, margin ratio, customer type and category bands."""
-    bp = rule_points(F.col("venta"), F.col("mb"), F.col("tipo_de_cliente"), F.col("categoria"), F.col("cliente"))
+    bp = rule_points(F.col("venta"), F.col("mb"), F.col("tipo_de_cliente"), F.col("categoria"), F.col("cliente"),
+                     jitter=jitter)
     return df.withColumn("_p", bp.cast("double") / F.lit(10000.0))
 
 
-def basic_rule_scorer(df: DataFrame) -> DataFrame:
+def basic_rule_scorer(df: DataFrame, jitter: bool = True) -> DataFrame:
     """The simpler fallback scorer: other sales bands, margin ratio and the jitter only."""
     bp = rule_points(F.col("venta"), F.col("mb"), None, None, F.col("cliente"),
-                     sales_bands=BASIC_SALES_BANDS, use_text=False)
+                     sales_bands=BASIC_SALES_BANDS, use_text=False, jitter=jitter)
     return df.withColumn("_p", bp.cast("double") / F.lit(10000.0))
 
 
