@@ -43,8 +43,9 @@ def _or_default(c: Column, default: str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)
 
 
-def conform_with_reasons(uploads: DataFrame) -> DataFrame:
-    """Every data row of every file, typed, with ``reject_reason`` (null for good rows)."""
+def conform_with_reasons(uploads: DataFrame, keep_cells: bool = False) -> DataFrame:
+    """Every data row of every file, typed, with ``reject_reason`` (null for good rows);
+    ``keep_cells`` also keeps the raw cells by header name."""
     files = uploads.select("file_id", "file_name", "uploaded_at")
     rows = tokenize_uploads(uploads).join(files, on="file_id", how="inner")
     cols: dict[str, Column] = {}
@@ -72,6 +73,7 @@ def conform_with_reasons(uploads: DataFrame) -> DataFrame:
         F.col("file_name").alias("filename"),
         *[cols[c].alias(c) for _, c in CSV_HEADER_TO_COLUMN],
         reason.alias("reject_reason"),
+        *(["cells"] if keep_cells else []),
     )
     return typed.withColumns(
         {
@@ -181,11 +183,10 @@ def seller_column_values(uploads: DataFrame) -> DataFrame:
     def is_seller(name: Column) -> Column:
         return F.exists(keywords, lambda k: F.lower(name).contains(k))
 
-    picked = heads.select("file_id", F.element_at(F.filter("header", is_seller), 1).alias("column_used")).filter(
+    picked = heads.select("file_id", F.try_element_at(F.filter("header", is_seller), F.lit(1)).alias("column_used")).filter(
         F.col("column_used").isNotNull()
     )
-    good = conform_with_reasons(uploads).filter(F.col("reject_reason").isNull()).select("file_id", "row_no")
-    cells = tokenize_uploads(uploads).select("file_id", "row_no", "cells").join(good, ["file_id", "row_no"])
+    cells = conform_with_reasons(uploads, keep_cells=True).filter(F.col("reject_reason").isNull())
     vals = cells.join(picked, "file_id").select(
         "file_id", "column_used", strip_whitespace(na_to_null(F.col("cells")[F.col("column_used")])).alias("value")
     )
