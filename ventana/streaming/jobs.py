@@ -14,18 +14,21 @@ from ventana.operators.scoring import rule_scorer
 from ventana.plans.loading import apply_uploads
 from ventana.session import state_dir
 from ventana.sources.ledger_store import LedgerStore
-from ventana.sources.tables import conform_ledger, read_ledger, table_path
+from ventana.sources.tables import conform_ledger, read_ledger
 from ventana.streaming.versioned import BatchPartitions, VersionedTable
 
 
 def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
     """The ledger table read as a stream of appended Parquet files."""
-    path = table_path(tables_dir, "invoice_ledger")
-    schema = spark.read.parquet(path).schema
-    raw = table_stream(spark, tables_dir, "invoice_ledger", schema, max_files)
+    raw = table_stream(spark, tables_dir, "invoice_ledger", table_schema(spark, tables_dir, "invoice_ledger"), max_files)
     return conform_ledger(raw)
 
 
+def table_schema(spark: SparkSession, tables_dir: str, name: str):
+    """The stored schema of a table's files (read from the Parquet footers)."""
+    return spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of one table from a folder holding several tables.
 
@@ -271,9 +274,7 @@ def load_uploaded_files_stream(spark: SparkSession, tables_dir: str) -> DataFram
     checkpoint, output = _dirs(spark, "load_uploads", tables_dir)
     store = LedgerStore(spark, f"{output}/ledger")
     start = read_ledger(spark, tables_dir)
-    path = table_path(tables_dir, "csv_uploads")
-    schema = spark.read.parquet(path).schema
-    uploads = table_stream(spark, tables_dir, "csv_uploads", schema)
+    uploads = table_stream(spark, tables_dir, "csv_uploads", table_schema(spark, tables_dir, "csv_uploads"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         apply_uploads(store, start, batch)

@@ -8,6 +8,7 @@ batch id makes every batch idempotent; readers take the highest complete version
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ventana.sources import fs
@@ -39,8 +40,11 @@ class VersionedTable:
 
     def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
         """Replace the rows of ``keys`` present in ``updates`` and add the new ones."""
-        previous = self.read_before(batch_id)
-        kept = previous.join(updates.select(*keys), on=keys, how="left_anti")
+        previous = self.read_before(batch_id).alias("old")
+        changed = updates.select(*keys).alias("new")
+        # Null-safe key match: a null key (e.g. lines without an invoice) is a key too.
+        cond = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+        kept = previous.join(changed, on=cond, how="left_anti")
         self.write(kept.unionByName(updates.select(*self.schema.fieldNames())), batch_id)
 
 
