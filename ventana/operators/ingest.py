@@ -21,6 +21,7 @@ from ventana.schema import (
     EXPECTED_HEADERS,
     LEDGER_COLUMNS,
     MEASURE_COLUMNS,
+    NA_TOKENS,
     PRODUCT_DEFAULT,
 )
 from ventana.sources.uploads import expected_headers, na_to_null, tokenize_uploads, upload_headers
@@ -191,7 +192,7 @@ def seller_column_values(uploads: DataFrame) -> DataFrame:
         "file_id", "column_used", strip_whitespace(na_to_null(F.col("cells")[F.col("column_used")])).alias("value")
     )
     return (
-        vals.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+        vals.filter(F.col("value").isNotNull() & (F.col("value") != "") & ~F.col("value").isin(*NA_TOKENS))
         .distinct()
         .orderBy("file_id", "value")
     )
