@@ -68,7 +68,9 @@ def _as_exact(text: Column, as_double: Column) -> Column:
 def clean_number(col: Column | str, default: float = 0) -> Column:
     """A measure as decimal(15,4): the parsed value, or ``default`` when unreadable."""
     v = numeric_or_null(col)
-    return F.coalesce(F.round(v, 4), F.lit(default).cast(T.DecimalType(38, 10))).cast(MONEY)
+    # try_cast: a value too large for the ledger gives null here; such rows are rejected
+    # by ``measure_overflows`` rather than failing the whole job.
+    return F.coalesce(F.round(v, 4), F.lit(default).cast(T.DecimalType(38, 10))).try_cast(MONEY)
 
 
 def measure_overflows(col: Column | str) -> Column:

@@ -46,35 +46,44 @@ def _or_default(c: Column, default: str) -> Column:
 
 def conform_with_reasons(uploads: DataFrame, keep_cells: bool = False) -> DataFrame:
     """Every data row of every file, typed, with ``reject_reason`` (null for good rows);
-    ``keep_cells`` also keeps the raw cells by header name."""
-    files = uploads.select("file_id", "file_name", "uploaded_at")
-    rows = tokenize_uploads(uploads).join(files, on="file_id", how="inner")
-    cols: dict[str, Column] = {}
-    overflow = []
-    for header, column in CSV_HEADER_TO_COLUMN:
-        raw = _cell(header)
-        if column in MEASURE_COLUMNS:
-            cols[column] = clean_number(raw)
-            overflow.append(F.when(measure_overflows(raw), F.lit(column)))
-        else:
-            cols[column] = clean_text(raw)
-    reason = (
-        F.when(F.col("n_fields") > F.col("header_len"), F.lit("too many fields"))
-        .otherwise(
-            F.when(
-                F.size(F.array_compact(F.array(*overflow))) > 0,
-                F.concat(F.lit("value too large in "), F.array_join(F.array_compact(F.array(*overflow)), ", ")),
-            )
-        )
-    )
-    typed = rows.select(
+    ``keep_cells`` also keeps the raw cells by header name.
+
+    The projection is staged (raw cells, then parsed values, then typed columns) so each
+    cell is parsed once and every stage stays small enough for generated code.
+    """
+    rows = tokenize_uploads(uploads, aligned=not keep_cells)
+    keep = ["cells"] if keep_cells else []
+
+    def cell(i: int, header: str) -> Column:
+        return _cell(header) if keep_cells else na_to_null(F.col("values")[i])
+
+    raw = rows.select(
+        "file_id", "row_no", "n_fields", "header_len", "uploaded_at",
+        F.col("file_name").alias("filename"),
+        *[cell(i, h).alias(f"_raw_{c}") for i, (h, c) in enumerate(CSV_HEADER_TO_COLUMN)],
+        *keep,
+    )
+    parsed = raw.select(
+        "file_id", "row_no", "n_fields", "header_len", "uploaded_at", "filename",
+        *[
+            (clean_number(f"_raw_{c}") if c in MEASURE_COLUMNS else clean_text(f"_raw_{c}")).alias(c)
+            for _, c in CSV_HEADER_TO_COLUMN
+        ],
+        *[measure_overflows(f"_raw_{c}").alias(f"_big_{c}") for c in MEASURE_COLUMNS],
+        *keep,
+    )
+    too_large = F.array_compact(F.array(*[F.when(F.col(f"_big_{c}"), F.lit(c)) for c in MEASURE_COLUMNS]))
+    reason = F.when(F.col("n_fields") > F.col("header_len"), F.lit("too many fields")).when(
+        F.size(too_large) > 0, F.concat(F.lit("value too large in "), F.array_join(too_large, ", "))
+    )
+    typed = parsed.select(
         "file_id",
         "row_no",
-        F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("file_name").alias("filename"),
-        *[cols[c].alias(c) for _, c in CSV_HEADER_TO_COLUMN],
+        "uploaded_at",
+        "filename",
+        *[c for _, c in CSV_HEADER_TO_COLUMN],
         reason.alias("reject_reason"),
-        *(["cells"] if keep_cells else []),
+        *keep,
     )
     return typed.withColumns(
         {
@@ -169,7 +178,7 @@ def load_report(uploads: DataFrame, max_errors: int = 10) -> DataFrame:
 def preview(uploads: DataFrame, rows: int = 10) -> DataFrame:
     """The first ``rows`` data rows of each file as raw text by header name (NA tokens as
     null, missing trailing fields null, extra fields dropped).  Nothing is stored."""
-    parsed = tokenize_uploads(uploads.select("file_id", "content")).filter(F.col("row_no") <= rows)
+    parsed = tokenize_uploads(uploads).filter(F.col("row_no") <= rows)
     return parsed.select(
         "file_id", "row_no", F.transform_values("cells", lambda k, v: na_to_null(v)).alias("cells")
     )

@@ -24,6 +24,8 @@ from ventana.session import ship_package
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("uploaded_at", T.TimestampNTZType()),
         T.StructField("row_no", T.IntegerType()),
         T.StructField("n_fields", T.IntegerType()),
         T.StructField("header_len", T.IntegerType()),
@@ -31,6 +33,11 @@ PARSED_SCHEMA = T.StructType(
     ]
 )
 
+ALIGNED_SCHEMA = T.StructType(
+    [f for f in PARSED_SCHEMA.fields if f.name != "cells"]
+    + [T.StructField("values", T.ArrayType(T.StringType()))]
+)
+
 HEADER_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -50,11 +57,17 @@ def _header_names(record: list[str]) -> list[str]:
     return [name.lstrip(" ") for name in record]
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Tokenise every file of every batch into one output row per data row."""
+def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> Iterator[pd.DataFrame]:
+    """Tokenise every file of every batch into one output row per data row.
+
+    With ``aligned`` the cells come as a list in the order of the expected headers
+    (null where the file lacks the header) instead of a map by header name.
+    """
     for batch in batches:
-        out_ids, out_rows, out_n, out_h, out_cells = [], [], [], [], []
-        for file_id, content in zip(batch["file_id"], batch["content"]):
+        out_ids, out_names, out_times, out_rows, out_n, out_h, out_cells = [], [], [], [], [], [], []
+        for file_id, file_name, uploaded_at, content in zip(
+            batch["file_id"], batch["file_name"], batch["uploaded_at"], batch["content"]
+        ):
             reader = _reader(content or "")
             header = None
             row_no = 0
@@ -70,17 +83,34 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if name in cells:
                         continue
                     cells[name] = record[i] if i < len(record) else None
+                if aligned:
+                    cells = [cells.get(name) for name in EXPECTED_HEADERS]
                 out_ids.append(int(file_id))
+                out_names.append(file_name)
+                out_times.append(uploaded_at)
                 out_rows.append(row_no)
                 out_n.append(len(record))
                 out_h.append(len(header))
                 out_cells.append(cells)
         yield pd.DataFrame(
-            {"file_id": out_ids, "row_no": out_rows, "n_fields": out_n, "header_len": out_h, "cells": out_cells},
-            columns=["file_id", "row_no", "n_fields", "header_len", "cells"],
+            {
+                "file_id": out_ids,
+                "file_name": out_names,
+                "uploaded_at": pd.Series(out_times, dtype="datetime64[ns]"),
+                "row_no": out_rows,
+                "n_fields": out_n,
+                "header_len": out_h,
+                "values" if aligned else "cells": out_cells,
+            },
+            columns=["file_id", "file_name", "uploaded_at", "row_no", "n_fields", "header_len",
+                     "values" if aligned else "cells"],
         )
 
 
+def _parse_batches_aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _parse_batches(batches, aligned=True)
+
+
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Read only the first CSV record of each file."""
     for batch in batches:
@@ -92,11 +122,29 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"file_id": ids, "header": headers}, columns=["file_id", "header"])
 
 
-def tokenize_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per data row of every file: ``file_id``, 1-based ``row_no``, the number
-    of fields read, the header length and the raw cells by header name."""
+def spread_files(uploads: DataFrame) -> DataFrame:
+    """Spread the files over the cluster's task slots when the table has fewer
+    partitions than slots (a small upload table is often a single Parquet row group).
+    A file is always tokenised whole by one task: quoted line breaks make a CSV file
+    impossible to split before it is read."""
+    slots = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < slots:
+        return uploads.repartition(slots, "file_id")
+    return uploads
+
+
+def tokenize_uploads(uploads: DataFrame, aligned: bool = False) -> DataFrame:
+    """One row per data row of every file: ``file_id``, ``file_name``, ``uploaded_at``,
+    1-based ``row_no``, the number of fields read, the header length and the raw cells:
+    by header name (``cells``), or with ``aligned`` as ``values`` in the order of the
+    29 expected headers (extra headers dropped)."""
     ship_package(uploads.sparkSession)
-    return uploads.select("file_id", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    files = uploads.select(
+        "file_id", "file_name", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"), "content"
+    )
+    if aligned:
+        return spread_files(files).mapInPandas(_parse_batches_aligned, ALIGNED_SCHEMA)
+    return spread_files(files).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
