@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ventana.functions.cleaning import month_key_lenient
 from ventana.functions.columns import div_half_up, is_non_empty, not_blank, pos, round_double, sum0
-from ventana.operators.ranking import attach_scalars, rank_with_running_sums, top_k
+from ventana.operators.ranking import attach_scalars, materialize, rank_with_running_sums, top_k
 
 SIN_CATEGORIA = "Sin categoría"
 SIN_TIPO = "Sin tipo"
@@ -108,10 +108,8 @@ def customer_ranking(df: DataFrame, limit: int = 10) -> DataFrame:
     g = _ranking_groups(df, "tipo_cliente")
     order = [F.col("_s").desc()] + _asc("cliente", "tipo_cliente")
     top = top_k(g, order, limit, rank_col="ranking")
-    s2 = F.round("_s", 2)
-    top = top.withColumn("_s2", s2)
-    share_total = top.agg(F.sum("_s2").alias("_top_total"))
-    top = attach_scalars(top, share_total)
+    # The share is over the returned rows only: a window over at most ``limit`` rows.
+    top = top.withColumn("_s2", F.round("_s", 2)).withColumn("_top_total", F.sum("_s2").over(Window.partitionBy()))
     n, f = F.col("num_transacciones"), F.col("num_facturas")
     tier = (
         F.when(F.col("ranking") <= 3, "🥇 Top Tier")
@@ -168,7 +166,7 @@ def customer_ranking_full(df: DataFrame) -> DataFrame:
     g = _ranking_groups(df, "tipo_cliente")
     order = [F.col("_s").desc()] + _asc("cliente", "tipo_cliente")
     ranked = rank_with_running_sums(g, order, ["_s"], rank_col="ranking")
-    total = g.agg(F.sum("_s").alias("_t"))
+    total = ranked.agg(F.sum("_s").alias("_t"))
     out = attach_scalars(ranked, total)
     return out.select(
         "ranking",
@@ -266,7 +264,7 @@ def _share_order():
 def type_share(df: DataFrame) -> DataFrame:
     """Share of credit-free sales by industry segment, with customers, lines, average sale
     and margin; all segments, largest first."""
-    g = type_share_groups(df)
+    g = materialize(type_share_groups(df))
     total = g.agg(F.sum("_s2").alias("_total"))
     out = attach_scalars(g, total)
     return out.orderBy(*_share_order()).select(
@@ -284,7 +282,7 @@ def type_share_top_n(df: DataFrame, n: int = 5) -> DataFrame:
     """The top ``n`` segments unchanged plus, when more exist, one 'Otros' row folding
     the rest: measures summed (distinct counts simply added), the folded names in rank
     order, and the average and share recomputed."""
-    g = type_share_groups(df)
+    g = materialize(type_share_groups(df))
     total = g.agg(F.sum("_s2").alias("_total"))
     top = top_k(g, _share_order(), n, rank_col="rank")
     rest = g.join(top.select("tipo_cliente"), on="tipo_cliente", how="left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ventana.functions.cleaning import month_key_strict
 from ventana.functions.columns import div_half_up, is_non_empty, not_blank, round_double, sum0
-from ventana.operators.ranking import attach_scalars, rank_with_running_sums, top_k
+from ventana.operators.ranking import attach_scalars, materialize, rank_with_running_sums, top_k
 
 SIN_CATEGORIA = "Sin categoría"
 SIN_PROVEEDOR = "Sin proveedor"
@@ -315,7 +315,7 @@ def pareto(df: DataFrame, limit: int = 200) -> DataFrame:
     The top rows are cut with a distributed take-ordered before any window, so the
     running sum only ever sees ``limit`` rows.
     """
-    groups = pareto_groups(df)
+    groups = materialize(pareto_groups(df))
     top = top_k(groups, _pareto_order(), limit)
     w = Window.orderBy(*_pareto_order())
     ranked = top.withColumn("ranking", F.row_number().over(w)).withColumn(
@@ -330,9 +330,8 @@ def pareto_full(df: DataFrame) -> DataFrame:
     No cut-off, so the cumulative sum uses range partitions with per-partition offsets
     instead of a single-partition window.
     """
-    groups = pareto_groups(df)
-    ranked = rank_with_running_sums(groups, _pareto_order(), ["total_ventas"])
-    return _pareto_finish(ranked, _pareto_totals(groups))
+    ranked = rank_with_running_sums(pareto_groups(df), _pareto_order(), ["total_ventas"])
+    return _pareto_finish(ranked, _pareto_totals(ranked))
 
 
 def pareto_stats(pareto_rows: DataFrame) -> DataFrame:

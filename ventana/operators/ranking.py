@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from ventana.session import work_dir
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (a reliable checkpoint in the shared
+    checkpoint folder), for an aggregate that several branches of a report read.
+
+    Without it each branch would scan and aggregate the ledger again; the aggregate is
+    far smaller than the ledger, so writing it once is the cheaper plan at scale.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row aggregate to every row of ``df``.
 
