@@ -80,3 +80,15 @@ def _int_quotient(a: Column, b: Column) -> Column:
     lost to the division's result scale.
     """
     return F.floor((a - a % b) / b).cast("long")
+
+
+def distinct_estimate(col: Column | str, lg_config_k: int = 12) -> Column:
+    """Estimated number of distinct non-null values, from an HLL sketch.
+
+    The sketch is exact while it holds few values and then has a relative standard
+    error of about ``1.04 / sqrt(2^lg_config_k)``.  Values are prefixed before hashing
+    because the sketch skips empty strings, which are values here.
+    """
+    c = _c(col)
+    keyed = F.concat(F.lit("v"), c.cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)), F.lit(0)).cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventana.functions.cleaning import month_key_strict
-from ventana.functions.columns import div_half_up, is_non_empty, not_blank, round_double, sum0
+from ventana.functions.columns import distinct_estimate, div_half_up, is_non_empty, not_blank, round_double, sum0
 from ventana.operators.ranking import attach_scalars, materialize, rank_with_running_sums, top_k
 
 SIN_CATEGORIA = "Sin categoría"
@@ -355,12 +355,9 @@ def product_comparison_approx(df: DataFrame, lg_config_k: int = 12) -> DataFrame
     small).  No ranking and no limit, so nothing funnels into one task."""
     rows = df.filter(not_blank("articulo") & (F.col("articulo") != "N/A") & (F.col("venta") > 0))
 
-    def est(c):
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0)).cast("double")
-
     return rows.groupBy("articulo", "categoria", "proveedor").agg(
         F.sum("venta").cast("double").alias("total_ventas"),
         F.coalesce(F.sum("mb"), F.lit(0)).cast("double").alias("total_margen"),
-        est("factura").alias("num_facturas"),
-        est("cliente").alias("num_clientes"),
+        distinct_estimate("factura", lg_config_k).alias("num_facturas"),
+        distinct_estimate("cliente", lg_config_k).alias("num_clientes"),
     )

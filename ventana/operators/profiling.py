@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ventana.functions.columns import is_non_empty, not_blank, pos, round_double, sum0
+from ventana.functions.columns import distinct_estimate, is_non_empty, not_blank, pos, round_double, sum0
 from ventana.operators.ranking import attach_scalars, top_k
 from ventana.schema import LEDGER_SCHEMA
 
@@ -144,9 +144,7 @@ def dimension_profile_approx(df: DataFrame, dimensions: list[str] | None = None,
     return rows.groupBy("dimension", "value").agg(
         F.count(F.lit(1)).cast("double").alias("registros"),
         sum0(pos("venta")).cast("double").alias("total_ventas"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("cliente", lg_config_k)), F.lit(0))
-        .cast("double")
-        .alias("clientes_unicos"),
+        distinct_estimate("cliente", lg_config_k).alias("clientes_unicos"),
     )
 
 

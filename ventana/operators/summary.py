@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ventana.functions.columns import div_half_up, not_blank, pos, round_double, sum0
+from ventana.functions.columns import distinct_estimate, div_half_up, not_blank, pos, round_double, sum0
 from ventana.operators.ranking import top_k
 
 # Rep texts that mean "no rep assigned".
@@ -48,9 +48,7 @@ def summary_kpis_approx(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     buckets after (0.8% standard error at 14), so the scan never shuffles the keys.
     """
     def est(c):
-        return F.coalesce(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(not_blank(c), F.col(c)), lg_config_k)), F.lit(0)
-        ).cast("double")
+        return distinct_estimate(F.when(not_blank(c), F.col(c)), lg_config_k)
 
     agg = df.agg(
         F.count(F.lit(1)).cast("double").alias("total_records"),
