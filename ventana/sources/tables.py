@@ -40,9 +40,23 @@ def conform_ledger(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than task slots a round-robin repartition.
+
+    A small table stored as one Parquet row group is read by a single task, and every
+    filter, projection and partial aggregate above it would run in that task.  Large
+    tables have many splits and are left as they are; column pruning and filters
+    still reach the scan through the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``invoice_ledger`` table of a folder, with the canonical schema."""
-    return conform_ledger(read_table(spark, tables_dir, "invoice_ledger"))
+    return conform_ledger(spread_small_scan(read_table(spark, tables_dir, "invoice_ledger")))
 
 
 def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
