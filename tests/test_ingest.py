@@ -13,6 +13,7 @@ from ventana.operators import ingest
 from ventana.plans.loading import apply_uploads
 from ventana.schema import EXPECTED_HEADERS, LEDGER_COLUMNS
 from ventana.sources.ledger_store import LedgerStore
+from ventana.sources.uploads import uploads_from_files
 
 HEADER = ",".join(EXPECTED_HEADERS)
 ROW = "2024-03-15,Venta,Factura,F1,007,{cliente},Empresa,10,Resina,Prov,ALM,2,KG,10,6,{venta},12,8,40%,S1,BC,BT,BU,BS,Rep 1,Pinturas,RESINAS,OTROS,SI"
@@ -102,3 +103,19 @@ def test_load_job_ids_replace_and_restart(spark, uploads):
     final = apply_uploads(store, start, replace).collect()
     assert [(r.id, r.cliente) for r in final] == [(15, "Zeta")]
     assert store.read().columns == LEDGER_COLUMNS
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    # A dirty file written to a fresh folder: byte-order mark, CRLF, quoted comma and
+    # line break, an NA token, spaces after commas (all values invented).
+    text = (
+        "﻿" + HEADER + "\r\n"
+        + ROW.format(cliente='"Uno, Dos"', venta='"S/ 1,234.50"') + "\r\n"
+        + ROW.format(cliente='"Tres\nCuatro"', venta="N/A") + "\r\n"
+    )
+    (tmp_path / "ventas.csv").write_text(text, encoding="utf-8")
+    files = uploads_from_files(spark, str(tmp_path))
+    rows = ingest.conform_upload_rows(files).orderBy("row_no").collect()
+    assert [r.cliente for r in rows] == ["Uno, Dos", "Tres\nCuatro"]
+    assert [float(r.venta) for r in rows] == [1234.5, 0.0]
+    assert rows[0].filename == "ventas.csv" and rows[0].description == "Importado desde ventas.csv - Fila 1"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ventana.functions.columns import not_blank
 from ventana.operators.ranking import attach_scalars
 from ventana.operators.summary import REP_PLACEHOLDERS
+from ventana.schema import LEDGER_COLUMNS, MEASURE_COLUMNS
 
 
 def iso_text(ts: Column | str) -> Column:
@@ -38,13 +39,23 @@ BROWSE_COLUMNS = [
 ]
 
 
-def browse(df: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
-    """One page of ledger rows in id order, compact columns, with the total row count."""
-    page = _page(df, limit, offset).select(
-        "id", "client_name", "client_type", "executive", "product", "value",
-        iso_text("date").alias("date"), "description", "cliente", "factura",
-        _zero_as_null("venta"), "fecha", "comercial", "categoria",
-    )
+def browse(df: DataFrame, limit: int = 100, offset: int = 0, all_fields: bool = False) -> DataFrame:
+    """One page of ledger rows in id order with the total row count: the compact column
+    set, or all 39 columns with ``all_fields``.  A measure equal to 0 comes out as null
+    and timestamps as ISO text."""
+    if all_fields:
+        cols = [
+            iso_text(c).alias(c) if c in ("uploaded_at", "date")
+            else _zero_as_null(c) if c in MEASURE_COLUMNS else F.col(c)
+            for c in LEDGER_COLUMNS
+        ]
+    else:
+        cols = [
+            "id", "client_name", "client_type", "executive", "product", "value",
+            iso_text("date").alias("date"), "description", "cliente", "factura",
+            _zero_as_null("venta"), "fecha", "comercial", "categoria",
+        ]
+    page = _page(df, limit, offset).select(*cols)
     total = df.agg(F.count(F.lit(1)).alias("total_count"))
     return attach_scalars(page, total).orderBy("id")
 

@@ -92,6 +92,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> It
                 out_n.append(len(record))
                 out_h.append(len(header))
                 out_cells.append(cells)
+        if not out_ids:
+            continue
         yield pd.DataFrame(
             {
                 "file_id": out_ids,
@@ -100,7 +102,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> It
                 "row_no": out_rows,
                 "n_fields": out_n,
                 "header_len": out_h,
-                "values" if aligned else "cells": out_cells,
+                "values" if aligned else "cells": pd.Series(out_cells, dtype=object),
             },
             columns=["file_id", "file_name", "uploaded_at", "row_no", "n_fields", "header_len",
                      "values" if aligned else "cells"],
@@ -160,3 +162,22 @@ def na_to_null(c: Column) -> Column:
 
 def expected_headers() -> Column:
     return F.array(*[F.lit(h) for h in EXPECTED_HEADERS])
+
+
+def uploads_from_files(spark, path: str, replace: bool = False) -> DataFrame:
+    """Read CSV files from storage as upload rows (one row per file, whole text).
+
+    ``path`` may be a folder or a glob.  The result has the ``csv_uploads`` layout, so
+    files read from storage go through the same tokeniser, cleaning and load job:
+    ``file_id`` is a stable hash of the path, ``uploaded_at`` the file's modification
+    time, and ``replace_data`` the given mode for every file.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
+        F.lit(replace).alias("replace_data"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("value").alias("content"),
+    )
