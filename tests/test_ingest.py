@@ -109,7 +109,7 @@ def test_csv_files_round_trip(spark, tmp_path):
     # A dirty file written to a fresh folder: byte-order mark, CRLF, quoted comma and
     # line break, an NA token, spaces after commas (all values invented).
     text = (
-        "﻿" + HEADER + "\r\n"
+        "\ufeff" + HEADER + "\r\n"
         + ROW.format(cliente='"Uno, Dos"', venta='"S/ 1,234.50"') + "\r\n"
         + ROW.format(cliente='"Tres\nCuatro"', venta="N/A") + "\r\n"
     )

@@ -1,4 +1,4 @@
-"""The stored sales-ledger schema and the CSV upload contract."""
+"""The stored sales-ledger schema and the layout expected of uploaded CSV files."""
 
 from __future__ import annotations
 
