@@ -72,9 +72,10 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by pandas-backed steps).
 
-    The package is zipped once per SparkContext and added with ``addPyFile``; Spark
-    copies it to every executor and puts it on the workers' import path.
+    The package is zipped in memory, written once per SparkContext under the shared
+    work folder and added with ``addPyFile``, which puts it on every worker's path.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -82,17 +83,24 @@ def ship_package(spark: SparkSession) -> None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    target_dir = work_dir(spark)
-    if "://" in target_dir and not target_dir.startswith("file:"):
-        target_dir = tempfile.mkdtemp(prefix="ventana-pylib-")
-    target_dir = target_dir.replace("file://", "").replace("file:", "")
-    os.makedirs(target_dir, exist_ok=True)
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="pylib-", dir=target_dir), "ventana.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(zip_path)
+    payload = buffer.getvalue()
+    digest = hashlib.sha1(payload).hexdigest()[:16]
+    target = f"{work_dir(spark)}/pylib/{digest}/ventana.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(payload))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
