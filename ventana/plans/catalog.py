@@ -20,7 +20,8 @@ def _public_jobs(module) -> dict[str, Job]:
             continue
         code = getattr(fn, "__code__", None)
         returns = getattr(fn, "__annotations__", {}).get("return")
-        takes_folder = code is not None and code.co_argcount == 2 and code.co_varnames[:2] == ("spark", "tables_dir")
+        required = code.co_argcount - len(getattr(fn, "__defaults__", None) or ()) if code is not None else -1
+        takes_folder = required == 2 and code.co_varnames[:2] == ("spark", "tables_dir")
         if takes_folder and returns in ("DataFrame", DataFrame):
             out[name] = fn
     return out
