@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from ventana.operators import ingest
 from ventana.operators.ingest import accepted_name, conform_with_reasons, load_report
 from ventana.operators.ranking import attach_scalars, rank_rows
-from ventana.schema import LEDGER_COLUMNS
-from ventana.session import state_dir
-from ventana.sources.ledger_store import LedgerStore
 from ventana.operators.storage import evolve_schema
+from ventana.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ventana.session import session_state_dir, state_dir
+from ventana.sources.ledger_store import LedgerStore
 from ventana.sources.tables import read_ledger, read_table, read_uploads
 
 
@@ -104,13 +104,19 @@ def seller_column_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clear_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty the loaded ledger (keeping its schema) and report how many rows it held.
 
-    The first run starts from the folder's ``invoice_ledger``; later runs see the store's
-    current version, so running it again reports 0.
+    The ledger cleared is this application's copy of the folder's ``invoice_ledger``:
+    the first call reports its rows, and calling it again in the same application
+    reports 0.
     """
-    store = ledger_store(spark, f"{tables_dir}#cleared")
+    store = LedgerStore(spark, session_state_dir(spark, "cleared_ledger", tables_dir))
     if store.latest() is None:
-        store.commit(read_ledger(spark, tables_dir), spark.createDataFrame([], "file_id bigint"), 0)
-    removed = store.clear()
+        # Nothing to copy: count the folder's ledger and commit an empty first version.
+        ledger = read_ledger(spark, tables_dir)
+        removed = ledger.count()
+        next_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        store.commit(spark.createDataFrame([], LEDGER_SCHEMA), spark.createDataFrame([], "file_id bigint"), next_id)
+    else:
+        removed = store.clear()
     return spark.createDataFrame([(int(removed),)], "deleted_count bigint")
 
 
