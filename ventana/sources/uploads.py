@@ -57,14 +57,36 @@ def _header_names(record: list[str]) -> list[str]:
     return [name.lstrip(" ") for name in record]
 
 
+# Rows per output frame of the tokeniser; keeps worker memory bounded for big files.
+OUTPUT_ROWS_PER_FRAME = 20_000
+
+
+def _frame(rows: list[tuple], aligned: bool) -> pd.DataFrame:
+    cells_col = "values" if aligned else "cells"
+    ids, names, times, row_nos, n_fields, header_lens, cells = zip(*rows)
+    return pd.DataFrame(
+        {
+            "file_id": list(ids),
+            "file_name": list(names),
+            "uploaded_at": pd.Series(times, dtype="datetime64[ns]"),
+            "row_no": list(row_nos),
+            "n_fields": list(n_fields),
+            "header_len": list(header_lens),
+            cells_col: pd.Series(cells, dtype=object),
+        },
+        columns=["file_id", "file_name", "uploaded_at", "row_no", "n_fields", "header_len", cells_col],
+    )
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> Iterator[pd.DataFrame]:
     """Tokenise every file of every batch into one output row per data row.
 
     With ``aligned`` the cells come as a list in the order of the expected headers
-    (null where the file lacks the header) instead of a map by header name.
+    (null where the file lacks the header) instead of a map by header name.  Output
+    frames hold at most ``OUTPUT_ROWS_PER_FRAME`` rows.
     """
+    pending: list[tuple] = []
     for batch in batches:
-        out_ids, out_names, out_times, out_rows, out_n, out_h, out_cells = [], [], [], [], [], [], []
         for file_id, file_name, uploaded_at, content in zip(
             batch["file_id"], batch["file_name"], batch["uploaded_at"], batch["content"]
         ):
@@ -80,33 +102,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> It
                 row_no += 1
                 cells: dict[str, str | None] = {}
                 for i, name in enumerate(header):
-                    if name in cells:
-                        continue
-                    cells[name] = record[i] if i < len(record) else None
-                if aligned:
-                    cells = [cells.get(name) for name in EXPECTED_HEADERS]
-                out_ids.append(int(file_id))
-                out_names.append(file_name)
-                out_times.append(uploaded_at)
-                out_rows.append(row_no)
-                out_n.append(len(record))
-                out_h.append(len(header))
-                out_cells.append(cells)
-        if not out_ids:
-            continue
-        yield pd.DataFrame(
-            {
-                "file_id": out_ids,
-                "file_name": out_names,
-                "uploaded_at": pd.Series(out_times, dtype="datetime64[ns]"),
-                "row_no": out_rows,
-                "n_fields": out_n,
-                "header_len": out_h,
-                "values" if aligned else "cells": pd.Series(out_cells, dtype=object),
-            },
-            columns=["file_id", "file_name", "uploaded_at", "row_no", "n_fields", "header_len",
-                     "values" if aligned else "cells"],
-        )
+                    if name not in cells:
+                        cells[name] = record[i] if i < len(record) else None
+                value = [cells.get(name) for name in EXPECTED_HEADERS] if aligned else cells
+                pending.append((int(file_id), file_name, uploaded_at, row_no, len(record), len(header), value))
+                if len(pending) >= OUTPUT_ROWS_PER_FRAME:
+                    yield _frame(pending, aligned)
+                    pending = []
+    if pending:
+        yield _frame(pending, aligned)
 
 
 def _parse_batches_aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
