@@ -123,3 +123,52 @@ def sales_rep_scorecard(df: DataFrame) -> DataFrame:
         round_double("_g", 2).alias("total_margin"),
         div_half_up(F.col("_g") * 100, "_s", 2).alias("average_margin_percentage"),
     ).orderBy("comercial")
+
+
+def rep_monthly_sales(df: DataFrame) -> DataFrame:
+    """Per sales rep (trimmed; blanks and placeholders left out) and sale month (from the
+    parsed load-time ``date``): lines, distinct invoices, signed and credit-free sales
+    and credit-free margin.  Rows without a parsed date are left out."""
+    rows = df.withColumn("_rep", rep_key()).filter(F.col("_rep").isNotNull() & F.col("date").isNotNull())
+    agg = rows.groupBy(F.col("_rep").alias("comercial"), F.date_format("date", "yyyy-MM").alias("mes")).agg(
+        F.count(F.lit(1)).alias("lineas"),
+        F.count_distinct("factura").alias("facturas"),
+        sum0("venta").alias("_net"),
+        sum0(pos("venta")).alias("_s"),
+        sum0(pos("mb")).alias("_g"),
+    )
+    return agg.select(
+        "comercial",
+        "mes",
+        "lineas",
+        "facturas",
+        round_double("_net", 2).alias("ventas_netas"),
+        round_double("_s", 2).alias("ventas"),
+        round_double("_g", 2).alias("margen"),
+    ).orderBy("comercial", "mes")
+
+
+def credit_note_summary(df: DataFrame) -> DataFrame:
+    """Per customer (non-blank name, exact text) with at least one credit note (a line
+    with negative sales): credit-note lines and invoices, the amount reversed, gross
+    sales, and the share of gross sales reversed (percent, 2 places)."""
+    credit = F.col("venta") < 0
+    agg = (
+        df.filter(not_blank("cliente"))
+        .groupBy("cliente")
+        .agg(
+            F.count_if(credit).alias("lineas_nc"),
+            F.count_distinct(F.when(credit, F.col("factura"))).alias("documentos_nc"),
+            sum0(F.when(credit, -F.col("venta"))).alias("_rev"),
+            sum0(pos("venta")).alias("_s"),
+        )
+        .filter(F.col("lineas_nc") > 0)
+    )
+    return agg.select(
+        "cliente",
+        "lineas_nc",
+        "documentos_nc",
+        round_double("_rev", 2).alias("monto_revertido"),
+        round_double("_s", 2).alias("ventas_brutas"),
+        div_half_up(F.col("_rev") * 100, "_s", 2).alias("porcentaje_revertido"),
+    ).orderBy(F.col("monto_revertido").desc(), F.col("cliente").asc())

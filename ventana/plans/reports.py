@@ -191,3 +191,11 @@ def search_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_rep_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.sales_reps(read_ledger(spark, tables_dir))
+
+
+def rep_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.rep_monthly_sales(read_ledger(spark, tables_dir))
+
+
+def credit_note_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.credit_note_summary(read_ledger(spark, tables_dir))
