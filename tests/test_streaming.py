@@ -83,3 +83,24 @@ def test_monthly_sales_stream(spark, split_ledger):
         .toPandas()
     )
     assert_same_rows(got, want)
+
+
+def test_change_log_table_with_snapshots(spark):
+    from ventana.streaming.versioned import ChangeLogTable
+
+    schema = "k string, v bigint"
+    table = ChangeLogTable(spark, tempfile.mkdtemp(prefix="ventana-changelog-"),
+                           spark.createDataFrame([], schema).schema, ["k"], snapshot_every=2)
+    batches = [
+        [("a", 1), ("b", 1)],
+        [("a", 2), (None, 5)],
+        [("c", 1)],
+        [("b", 7), (None, 6)],
+        [("a", 3)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        table.write_changes(spark.createDataFrame(rows, schema), batch_id)
+    # A replayed batch rewrites its own changes only.
+    table.write_changes(spark.createDataFrame(batches[4], schema), 4)
+    got = sorted((r.k or "", r.v) for r in table.read().collect())
+    assert got == [("", 6), ("a", 3), ("b", 7), ("c", 1)]

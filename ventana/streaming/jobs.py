@@ -3,7 +3,9 @@ everything available (``availableNow``), then returns the published result."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +14,10 @@ from ventana.functions.columns import div_half_up, is_non_empty, not_blank, pos,
 from ventana.operators.ranking import attach_scalars
 from ventana.operators.scoring import rule_scorer
 from ventana.plans.loading import apply_uploads
-from ventana.session import state_dir
+from ventana.session import ship_package, state_dir
 from ventana.sources.ledger_store import LedgerStore
 from ventana.sources.tables import conform_ledger, read_ledger
-from ventana.streaming.versioned import BatchPartitions, VersionedTable
+from ventana.streaming.versioned import BatchParts, ChangeLogTable, VersionedTable
 
 
 def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
@@ -97,7 +99,7 @@ def customer_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer running totals kept in the streaming state store; every batch's
     updated customers are upserted into the result table."""
     checkpoint, output = _dirs(spark, "customer_totals", tables_dir)
-    table = VersionedTable(spark, output, CUSTOMER_TOTALS_SCHEMA)
+    table = ChangeLogTable(spark, output, CUSTOMER_TOTALS_SCHEMA, ["cliente"])
     dated = F.when(is_non_empty("fecha"), F.col("fecha"))
     totals = (
         ledger_stream(spark, tables_dir)
@@ -113,7 +115,7 @@ def customer_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["cliente"], batch_id)
+        table.write_changes(batch, batch_id)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     out = table.read()
@@ -123,37 +125,69 @@ def customer_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-FIRST_DATE_SCHEMA = T.StructType([T.StructField("cliente", T.StringType()), T.StructField("_first", T.StringType())])
-MONTHS_SCHEMA = T.StructType([T.StructField("mes", T.StringType()), T.StructField("nuevos_clientes", T.LongType())])
+FIRST_DATE_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("cliente", T.StringType()),
+        T.StructField("old_first", T.StringType()),
+        T.StructField("new_first", T.StringType()),
+    ]
+)
+FIRST_DATE_STATE_SCHEMA = T.StructType([T.StructField("first", T.StringType())])
+MONTH_DELTA_SCHEMA = T.StructType([T.StructField("mes", T.StringType()), T.StructField("delta", T.LongType())])
+
+
+def first_date_changes(key, frames, state):
+    """Keep each customer's earliest date text; emit (old, new) when it moves earlier.
+
+    Texts compare in code-point order, as the batch reports compare them.
+    """
+    batch_min = None
+    for frame in frames:
+        values = frame["fecha"].dropna()
+        if len(values):
+            m = min(values)
+            batch_min = m if batch_min is None or m < batch_min else batch_min
+    if batch_min is None:
+        return
+    old = state.get[0] if state.exists else None
+    if old is None or batch_min < old:
+        state.update((batch_min,))
+        yield pd.DataFrame({"cliente": [key[0]], "old_first": [old], "new_first": [batch_min]})
 
 
 def acquisition_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-customer first date text in streaming state; after every batch the
-    customers per first month are recounted from the upserted first-date table, so an
-    earlier date arriving late moves its customer."""
+    """New customers per month, kept current.  A stateful operator holds each customer's
+    earliest date text; when a batch moves it earlier, the customer's old month loses one
+    and the new month gains one.  Each batch stores its month deltas under its batch id;
+    the series is the sum of the deltas."""
+    ship_package(spark)
     checkpoint, output = _dirs(spark, "acquisition_trend", tables_dir)
-    firsts = VersionedTable(spark, f"{output}/first_dates", FIRST_DATE_SCHEMA)
-    months = VersionedTable(spark, f"{output}/months", MONTHS_SCHEMA)
-    state = (
+    deltas = BatchParts(spark, output, MONTH_DELTA_SCHEMA)
+    changes = (
         ledger_stream(spark, tables_dir)
         .filter(not_blank("cliente") & (F.length(F.trim(F.col("fecha"))) >= 7))
+        .select("cliente", "fecha")
         .groupBy("cliente")
-        .agg(F.min("fecha").alias("_first"))
+        .applyInPandasWithState(
+            first_date_changes, FIRST_DATE_CHANGE_SCHEMA, FIRST_DATE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        firsts.upsert(batch, ["cliente"], batch_id)
-        current = firsts.read()
-        counts = (
-            current.select(month_key_lenient("_first", None).alias("mes"))
-            .filter(F.col("mes").isNotNull())
-            .groupBy("mes")
-            .agg(F.count(F.lit(1)).alias("nuevos_clientes"))
+        moves = batch.select(month_key_lenient("old_first", None).alias("mes"), F.lit(-1).alias("d")).unionByName(
+            batch.select(month_key_lenient("new_first", None).alias("mes"), F.lit(1).alias("d"))
         )
-        months.write(counts, batch_id)
+        per_month = moves.filter(F.col("mes").isNotNull()).groupBy("mes").agg(F.sum("d").cast("long").alias("delta"))
+        deltas.write(per_month, batch_id)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    return months.read().orderBy("mes")
+    _run(changes.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    return (
+        deltas.read_all()
+        .groupBy("mes")
+        .agg(F.sum("delta").cast("long").alias("nuevos_clientes"))
+        .filter(F.col("nuevos_clientes") > 0)
+        .orderBy("mes")
+    )
 
 
 INVOICE_MONTH_SCHEMA = T.StructType(
@@ -172,7 +206,7 @@ def monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     so lines that arrive long after their sale still land in their own month; distinct
     invoices per month are counted from that table."""
     checkpoint, output = _dirs(spark, "monthly_sales", tables_dir)
-    table = VersionedTable(spark, output, INVOICE_MONTH_SCHEMA)
+    table = ChangeLogTable(spark, output, INVOICE_MONTH_SCHEMA, ["mes", "factura"])
     state = (
         ledger_stream(spark, tables_dir)
         .filter(F.col("date").isNotNull())
@@ -185,7 +219,7 @@ def monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["mes", "factura"], batch_id)
+        table.write_changes(batch, batch_id)
 
     _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     per_invoice = table.read()
@@ -201,55 +235,50 @@ def monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-KEY_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
-SUMS_SCHEMA = T.StructType(
+TOTALS_SCHEMA = T.StructType(
     [
-        T.StructField("n", T.LongType()),
-        T.StructField("s", T.DecimalType(25, 4)),
-        T.StructField("g", T.DecimalType(25, 4)),
+        T.StructField("total_records", T.LongType()),
+        T.StructField("_s", T.DecimalType(25, 4)),
+        T.StructField("_g", T.DecimalType(25, 4)),
     ]
 )
 
 
 def dashboard_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline figures kept current.  Each batch stores its row count and sums, and the
-    customer, invoice and product keys not seen in earlier batches, both under its
-    batch id; the summary combines the stored parts, so the distinct counts stay exact
-    and a replayed batch replaces its own parts."""
+    """Headline figures kept current by two streaming queries over the same rows:
+    a running aggregate of rows and credit-free sums (one row, published per batch),
+    and a de-duplication of customer, invoice and product keys whose first sightings
+    go to an exactly-once file sink.  Distinct counts are counts of that sink."""
     checkpoint, output = _dirs(spark, "dashboard_summary", tables_dir)
-    keys = BatchPartitions(spark, f"{output}/keys", KEY_SCHEMA)
-    sums = BatchPartitions(spark, f"{output}/sums", SUMS_SCHEMA)
+    totals_table = VersionedTable(spark, f"{output}/totals", TOTALS_SCHEMA)
     rows = ledger_stream(spark, tables_dir).select("cliente", "factura", "articulo", "venta", "mb")
 
+    totals = rows.agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.coalesce(F.sum(pos("venta")), F.lit(0)).cast("decimal(25,4)").alias("_s"),
+        F.coalesce(F.sum(pos("mb")), F.lit(0)).cast("decimal(25,4)").alias("_g"),
+    )
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        pairs = F.array(
-            *[F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in
-              (("c", "cliente"), ("f", "factura"), ("a", "articulo"))]
-        )
-        new_keys = (
-            batch.select(F.inline(pairs)).filter(not_blank("value")).distinct()
-            .join(keys.read_before(batch_id), on=["kind", "value"], how="left_anti")
-        )
-        keys.write(new_keys, batch_id)
-        part = batch.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(pos("venta")), F.lit(0)).cast("decimal(25,4)").alias("s"),
-            F.coalesce(F.sum(pos("mb")), F.lit(0)).cast("decimal(25,4)").alias("g"),
-        )
-        sums.write(part, batch_id)
+        totals_table.write(batch, batch_id)
 
-    _run(rows.writeStream.foreachBatch(publish), checkpoint)
-    totals = sums.read_before(1 << 62).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
-        F.coalesce(F.sum("s"), F.lit(0)).alias("_s"),
-        F.coalesce(F.sum("g"), F.lit(0)).alias("_g"),
+    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{checkpoint}/totals")
+
+    pairs = F.array(
+        *[F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in
+          (("c", "cliente"), ("f", "factura"), ("a", "articulo"))]
     )
-    distinct = keys.read_before(1 << 62).agg(
+    first_seen = rows.select(F.inline(pairs)).filter(not_blank("value")).dropDuplicates(["kind", "value"])
+    keys_path = f"{output}/keys"
+    _run(first_seen.writeStream.format("parquet").option("path", keys_path).outputMode("append"),
+         f"{checkpoint}/keys")
+
+    distinct = spark.read.schema("kind string, value string").parquet(keys_path).agg(
         F.count_if(F.col("kind") == "c").alias("unique_clients"),
         F.count_if(F.col("kind") == "f").alias("unique_invoices"),
         F.count_if(F.col("kind") == "a").alias("unique_products"),
     )
-    both = attach_scalars(totals, distinct)
+    both = attach_scalars(totals_table.read(), distinct)
     s, g = F.col("_s"), F.col("_g")
     return both.select(
         "total_records",
