@@ -82,3 +82,10 @@ def test_date_rules(spark):
 def test_div_half_up(spark, n, d, places, want):
     df = spark.createDataFrame([(Decimal(n), Decimal(d))], "n decimal(15,4), d decimal(15,4)")
     assert df.select(div_half_up("n", "d", places).alias("r")).first().r == want
+
+
+def test_strip_whitespace_handles_unicode_spaces(spark):
+    from ventana.functions.cleaning import strip_whitespace
+
+    df = spark.createDataFrame([("  Beta\t ",), (" a b ",)], "t string")
+    assert [r.s for r in df.select(strip_whitespace("t").alias("s")).collect()] == ["Beta", "a b"]

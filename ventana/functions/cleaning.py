@@ -31,8 +31,9 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_whitespace(col: Column | str) -> Column:
-    """Remove every kind of surrounding whitespace (``trim`` only removes spaces)."""
-    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    """Remove every kind of surrounding whitespace, Unicode spaces included (``trim``
+    only removes the ASCII space)."""
+    return F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
 
 
 def clean_text(col: Column | str, default: str | None = None) -> Column:
