@@ -7,6 +7,8 @@ folder, so a dashboard never mixes reports of two different loads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ventana.operators import customers, lookup, products, profiling, recommend, summary
@@ -43,7 +45,7 @@ DASHBOARD_REPORTS = {
 }
 
 
-def refresh_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Apply pending uploads, then write every report of the committed ledger version.
 
     Returns one row per published report: the ledger version, the report name, its
@@ -54,12 +56,18 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame
     version = store.latest().version
     ledger = store.read(version).cache()
     out_root = f"{state_dir(spark, 'dashboard_reports', tables_dir)}/v{version}"
-    published = []
+
+    def publish(item):
+        name, report = item
+        path = f"{out_root}/{name}"
+        report(ledger).write.mode("overwrite").parquet(path)
+        return int(version), name, int(spark.read.parquet(path).count()), path
+
+    # The reports are independent small jobs over one cached ledger version; submitting
+    # a few at once keeps the cluster busy while each waits on its last stage.
     try:
-        for name, report in DASHBOARD_REPORTS.items():
-            path = f"{out_root}/{name}"
-            report(ledger).write.mode("overwrite").parquet(path)
-            published.append((int(version), name, int(spark.read.parquet(path).count()), path))
+        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+            published = list(pool.map(publish, DASHBOARD_REPORTS.items()))
     finally:
         ledger.unpersist()
     return spark.createDataFrame(
