@@ -16,7 +16,7 @@ from ventana.streaming import jobs
 
 
 def test_evolve_schema_adds_columns_and_fills_load_time(spark):
-    # An older layout: fewer columns, one extra column, and a row without a load time.
+    # A made-up older layout: fewer columns, one extra column, and a row without a load time.
     old = spark.createDataFrame(
         [(1, None, "Alfa", "x"), (2, dt.datetime(2023, 1, 1), None, "y")],
         "id bigint, uploaded_at timestamp_ntz, cliente string, legacy string",
