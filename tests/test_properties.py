@@ -75,3 +75,10 @@ def test_cumulative_share_never_falls(ledger):
     assert all(a <= b for a, b in zip(cum, cum[1:])) and cum[-1] == 100.0
     full = [r.participacion_acumulada for r in customers.customer_ranking_full(ledger).orderBy("ranking").collect()]
     assert all(a <= b for a, b in zip(full, full[1:])) and full[-1] == 100.0
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_reports_run_without_python_udfs(ledger, name):
+    plan = REPORTS[name](ledger)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        assert node not in plan, f"{name} runs Python rows through {node}"
