@@ -482,3 +482,46 @@ def customer_360(df: DataFrame) -> DataFrame:
         "ultima_compra",
         "notas_credito",
     )
+
+
+def churn_risk(df: DataFrame) -> DataFrame:
+    """Per customer (non-blank name) from the parsed sale ``date``: purchase days, first
+    and last purchase day, the mean gap between first and last, and days since the last
+    purchase counted back from the ledger's latest purchase day.  ``riesgo`` is 'Alto'
+    when that wait exceeds twice the mean gap, 'Medio' when it exceeds the gap, else
+    'Bajo'; customers with a single purchase day get 'Sin historial'.
+
+    Only aggregates are needed (min, max and distinct days per customer, and one global
+    max), so no window ever holds a customer's rows.
+    """
+    day = F.to_date(F.col("date"))
+    per_customer = (
+        df.filter(not_blank("cliente") & F.col("date").isNotNull())
+        .groupBy("cliente")
+        .agg(
+            F.count_distinct(day).alias("dias_compra"),
+            F.min(day).alias("primera_compra"),
+            F.max(day).alias("ultima_compra"),
+        )
+    )
+    as_of = per_customer.agg(F.max("ultima_compra").alias("_as_of"))
+    out = attach_scalars(per_customer, as_of)
+    span = F.datediff("ultima_compra", "primera_compra")
+    gap = F.when(F.col("dias_compra") >= 2, span / (F.col("dias_compra") - 1))
+    waited = F.datediff("_as_of", "ultima_compra")
+    risk = (
+        F.when(F.col("dias_compra") < 2, "Sin historial")
+        .when(waited > F.col("_gap") * 2, "Alto")
+        .when(waited > F.col("_gap"), "Medio")
+        .otherwise("Bajo")
+    )
+    out = out.withColumn("_gap", gap).withColumn("_waited", waited)
+    return out.select(
+        "cliente",
+        F.col("dias_compra").cast("long").alias("dias_compra"),
+        "primera_compra",
+        "ultima_compra",
+        F.round("_gap", 1).alias("intervalo_medio_dias"),
+        F.col("_waited").cast("long").alias("dias_sin_comprar"),
+        risk.alias("riesgo"),
+    ).orderBy(F.col("dias_sin_comprar").desc(), F.col("cliente").asc())

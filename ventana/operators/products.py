@@ -361,3 +361,31 @@ def product_comparison_approx(df: DataFrame, lg_config_k: int = 12) -> DataFrame
         distinct_estimate("factura", lg_config_k).alias("num_facturas"),
         distinct_estimate("cliente", lg_config_k).alias("num_clientes"),
     )
+
+
+def supplier_margin(df: DataFrame) -> DataFrame:
+    """Per supplier and product category as stored (null labelled after grouping): lines,
+    net sales and margin with credit notes netted, margin percentage, and the share of
+    all net sales; groups with no positive net sales are left out."""
+    g = (
+        df.groupBy("proveedor", "categoria")
+        .agg(F.count(F.lit(1)).alias("lineas"), sum0("venta").alias("_s"), sum0("mb").alias("_g"))
+        .filter(F.col("_s") > 0)
+    )
+    g = materialize(g)
+    total = g.agg(F.sum("_s").alias("_t"))
+    out = attach_scalars(g, total)
+    return out.select(
+        F.coalesce("proveedor", F.lit(SIN_PROVEEDOR)).alias("proveedor"),
+        F.coalesce("categoria", F.lit(SIN_CATEGORIA)).alias("categoria"),
+        "lineas",
+        round_double("_s", 2).alias("ventas_netas"),
+        round_double("_g", 2).alias("margen_neto"),
+        div_half_up(F.col("_g") * 100, "_s", 2).alias("margen_porcentaje"),
+        div_half_up(F.col("_s") * 100, "_t", 2).alias("participacion"),
+        F.col("_s").alias("_order"),
+        F.col("proveedor").alias("_p"),
+        F.col("categoria").alias("_c"),
+    ).orderBy(F.col("_order").desc(), F.col("_p").asc_nulls_last(), F.col("_c").asc_nulls_last()).drop(
+        "_order", "_p", "_c"
+    )

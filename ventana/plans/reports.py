@@ -199,3 +199,11 @@ def rep_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def credit_note_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.credit_note_summary(read_ledger(spark, tables_dir))
+
+
+def customer_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.churn_risk(read_ledger(spark, tables_dir))
+
+
+def supplier_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.supplier_margin(read_ledger(spark, tables_dir))
