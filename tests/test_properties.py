@@ -27,6 +27,10 @@ REPORTS = {
     "type_share_summary": customers.type_share_summary,
     "acquisition_trend": customers.acquisition_trend,
     "customer_360": customers.customer_360,
+    "churn_risk": customers.churn_risk,
+    "supplier_margin": products.supplier_margin,
+    "rep_monthly_sales": summary.rep_monthly_sales,
+    "credit_note_summary": summary.credit_note_summary,
     "top_products": products.top_products,
     "product_comparison": products.product_comparison,
     "product_trends": products.product_trends,
