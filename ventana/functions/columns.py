@@ -56,17 +56,18 @@ def round_double(col: Column | str, places: int) -> Column:
 def div_half_up(num: Column | str, den: Column | str, places: int, as_double: bool = True) -> Column:
     """num/den rounded half-up (away from zero) to ``places``; 0 when den is 0 or null.
 
-    Works on exact operands (decimal or integral).  The quotient is formed with
-    integral arithmetic, so the rounding is exact whatever the magnitudes.
+    Works on exact operands (decimal or integral): the quotient is the SQL integral
+    division ``div`` of ``2·|num|·10^places + |den|`` by ``2·|den|``, which is exact
+    whatever the magnitudes.
     """
     n = _c(num).cast(T.DecimalType(38, 8))
     d = _c(den).cast(T.DecimalType(38, 8))
-    abs_n = F.abs(n)
     abs_d = F.abs(d)
-    safe_d = F.when(abs_d == 0, F.lit(1).cast(T.DecimalType(38, 8))).otherwise(abs_d)
-    q = _int_quotient(abs_n * F.lit(2 * 10**places) + safe_d, safe_d * F.lit(2))
-    signed = q * (F.signum(n) * F.signum(d)).cast("long")
     zero = d.isNull() | n.isNull() | (abs_d == 0)
+    safe_d = F.when(zero, F.lit(1).cast(T.DecimalType(38, 8))).otherwise(abs_d)
+    q = _int_quotient(F.abs(n) * F.lit(2 * 10**places) + safe_d, safe_d * F.lit(2))
+    negative = (n < 0) != (d < 0)
+    signed = F.when(negative, -q).otherwise(q)
     if as_double:
         return F.when(zero, F.lit(0.0)).otherwise(signed.cast("double") / F.lit(float(10**places)))
     exact = signed.cast(T.DecimalType(30, 0)) * F.lit(Decimal(1).scaleb(-places))
@@ -74,12 +75,8 @@ def div_half_up(num: Column | str, den: Column | str, places: int, as_double: bo
 
 
 def _int_quotient(a: Column, b: Column) -> Column:
-    """Exact integral quotient of two non-negative decimals.
-
-    Removing the remainder first makes the decimal division exact, so no digit is
-    lost to the division's result scale.
-    """
-    return F.floor((a - a % b) / b).cast("long")
+    """Exact integral quotient of two non-negative decimals (SQL ``div``, a bigint)."""
+    return F.call_function("div", a, b)
 
 
 def distinct_estimate(col: Column | str, lg_config_k: int = 12) -> Column:
