@@ -11,7 +11,8 @@ from tests.conftest import sf_dir
 from ventana.operators.storage import evolve_schema
 from ventana.plans import loading, refresh
 from ventana.schema import LEDGER_COLUMNS, LEDGER_TYPES
-from ventana.sources.tables import read_ledger
+from ventana.operators import ingest
+from ventana.sources.tables import read_ledger, read_uploads
 from ventana.streaming import jobs
 
 
@@ -63,3 +64,26 @@ def test_refresh_publishes_every_report_of_one_version(spark):
     assert spark.read.parquet(summary.path).first().total_records == loading.load_uploaded_files(
         spark, folder
     ).count()
+
+
+def test_load_job_agrees_with_load_report(spark):
+    # The final ledger holds the saved rows of every loaded file from the last loaded
+    # replace file on (or the starting ledger plus all of them), with ids counting on
+    # from the starting ledger's largest id across all loaded rows in upload order.
+    for scale in ("sf0.01", "odd"):
+        folder = sf_dir(scale)
+        start = read_ledger(spark, folder)
+        report = {r.file_id: r for r in ingest.load_report(read_uploads(spark, folder)).collect()}
+        files = read_uploads(spark, folder).select("file_id", "uploaded_at", "replace_data").orderBy(
+            "uploaded_at", "file_id"
+        ).collect()
+        loaded = [f for f in files if report[f.file_id].status == "loaded"]
+        replaces = [i for i, f in enumerate(loaded) if f.replace_data]
+        kept = loaded[replaces[-1]:] if replaces else loaded
+        expected_rows = sum(report[f.file_id].saved_rows for f in kept) + (0 if replaces else start.count())
+        final = loading.load_uploaded_files(spark, folder)
+        assert final.count() == expected_rows
+        base = start.agg({"id": "max"}).first()[0] or 0
+        total_new = sum(report[f.file_id].saved_rows for f in loaded)
+        new_ids = sorted(r.id for r in final.filter(f"id > {base}").select("id").collect())
+        assert new_ids == list(range(base + total_new - len(new_ids) + 1, base + total_new + 1))
