@@ -101,3 +101,28 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str | None = Non
     if rank_col:
         out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     return out
+
+
+# Largest ``k`` cut with a single take-ordered task; larger cuts use range partitions.
+TOP_K_IN_ONE_TASK = 100_000
+
+
+def first_rows(df: DataFrame, order: list[Column], k: int, rank_col: str) -> DataFrame:
+    """The first ``k`` rows in ``order`` numbered 1..k, for any ``k``: a distributed
+    take-ordered while ``k`` is small, a range-partitioned global rank beyond that."""
+    if k <= TOP_K_IN_ONE_TASK:
+        return top_k(df, order, k, rank_col=rank_col)
+    return rank_rows(df, order, rank_col=rank_col).filter(F.col(rank_col) <= k)
+
+
+def fan_out(requests: DataFrame, limit_col: str, numbered: DataFrame, rank_col: str, max_limit: int) -> DataFrame:
+    """Pair every request with the numbered rows it asks for (rank ≤ its limit).
+
+    Small limits expand each request into its ranks and equi-join on the rank; large
+    limits join the numbered rows (wherever they are partitioned) with the broadcast
+    requests on ``rank ≤ limit``, so no single row or task holds a whole request.
+    """
+    if max_limit <= TOP_K_IN_ONE_TASK:
+        ranks = requests.select("*", F.explode(F.sequence(F.lit(1), F.col(limit_col))).alias(rank_col))
+        return ranks.join(numbered, on=rank_col, how="inner")
+    return numbered.join(F.broadcast(requests), F.col(rank_col) <= F.col(limit_col), "inner")
