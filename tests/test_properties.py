@@ -86,3 +86,14 @@ def test_reports_run_without_python_udfs(ledger, name):
     plan = REPORTS[name](ledger)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan, f"{name} runs Python rows through {node}"
+
+
+def test_large_cuts_use_range_partitions_with_the_same_rows(ledger, monkeypatch):
+    from ventana.operators import ranking
+
+    want_pareto = [tuple(r) for r in products.pareto(ledger, limit=50).collect()]
+    want_top = [tuple(r) for r in customers.customer_segments(ledger, limit=7).collect()]
+    monkeypatch.setattr(ranking, "TOP_K_IN_ONE_TASK", 3)
+    monkeypatch.setattr(products, "TOP_K_IN_ONE_TASK", 3)
+    assert [tuple(r) for r in products.pareto(ledger, limit=50).collect()] == want_pareto
+    assert [tuple(r) for r in customers.customer_segments(ledger, limit=7).collect()] == want_top

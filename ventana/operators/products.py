@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from ventana.functions.cleaning import month_key_strict
 from ventana.functions.columns import distinct_estimate, div_half_up, is_non_empty, not_blank, round_double, sum0
-from ventana.operators.ranking import attach_scalars, materialize, rank_with_running_sums, top_k
+from ventana.operators.ranking import (
+    TOP_K_IN_ONE_TASK,
+    attach_scalars,
+    materialize,
+    rank_with_running_sums,
+    top_k,
+)
 
 SIN_CATEGORIA = "Sin categoría"
 SIN_PROVEEDOR = "Sin proveedor"
@@ -315,6 +321,8 @@ def pareto(df: DataFrame, limit: int = 200) -> DataFrame:
     The top rows are cut with a distributed take-ordered before any window, so the
     running sum only ever sees ``limit`` rows.
     """
+    if limit > TOP_K_IN_ONE_TASK:
+        return pareto_full(df).filter(F.col("ranking") <= limit).orderBy("ranking")
     groups = materialize(pareto_groups(df))
     top = top_k(groups, _pareto_order(), limit)
     w = Window.orderBy(*_pareto_order())

@@ -97,6 +97,11 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str | None = Non
     own best k, and only those reach the final merge.  The numbering window then
     sees at most k rows.
     """
+    if k > TOP_K_IN_ONE_TASK:
+        # Too many rows for one task: number them over range partitions instead.
+        ranked = rank_rows(df, order, rank_col=rank_col or "__ventana_rank")
+        ranked = ranked.filter(F.col(rank_col or "__ventana_rank") <= k)
+        return ranked if rank_col else ranked.drop("__ventana_rank")
     out = df.orderBy(*order).limit(k)
     if rank_col:
         out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
