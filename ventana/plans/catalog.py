@@ -11,12 +11,15 @@ from ventana.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# Functions with the job signature that only build a stream source for other jobs.
+_SOURCES = {"ledger_stream"}
+
 
 def _public_jobs(module) -> dict[str, Job]:
     out = {}
     for name in dir(module):
         fn = getattr(module, name)
-        if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
+        if name.startswith("_") or name in _SOURCES or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
             continue
         code = getattr(fn, "__code__", None)
         returns = getattr(fn, "__annotations__", {}).get("return")
