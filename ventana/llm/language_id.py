@@ -24,12 +24,13 @@ ORDER = 4
 #: receive; an n-gram beyond it gets its probability from the shorter ones.
 MOST_GRAMS = 1_000_000
 #: Labelled texts that the limits of rejection are fitted on, at most.
-LIMIT_ROWS = 4_000
+LIMIT_ROWS = 1_000
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _UNIT = np.uint64(16)
 _LETTER = np.fromiter((chr(k).isalpha() for k in range(1 << 16)), bool, 1 << 16)
-_PORTION = 4_000_000
+#: Characters handled at a time when counting and when scoring.
+_COUNTED, _SCORED = 4_000_000, 400_000
 
 
 def packed_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,16 +57,16 @@ def packed_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams[whole], np.concatenate([[0], np.cumsum(whole)])[ends]
 
 
-def _portions(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+def _portions(texts: list[str], most: int) -> Iterator[tuple[int, list[str]]]:
     """Texts in portions of bounded length (with the place of the first); longer ones come in overlapping pieces."""
     start, held, part = 0, 0, []
     for k, text in enumerate(texts):
-        if part and held + len(text) > _PORTION:
+        if part and held + len(text) > most:
             yield start, part
             start, held, part = k, 0, []
-        while len(text) > _PORTION:
-            yield k, [text[:_PORTION]]
-            text = text[_PORTION - ORDER + 1 :]
+        while len(text) > most:
+            yield k, [text[:most]]
+            text = text[most - ORDER + 1 :]
         if not part:
             start = k
         part.append(text)
@@ -79,7 +80,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs = batch.column(1).to_pylist()
         texts = batch.column(0).to_pylist()
         for lang in sorted(set(langs)):
-            for _, part in _portions([t for t, x in zip(texts, langs) if x == lang]):
+            for _, part in _portions([t for t, x in zip(texts, langs) if x == lang], _COUNTED):
                 grams, times = np.unique(packed_grams(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "times"]
@@ -136,7 +137,7 @@ class LanguageModel:
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character (texts x languages) and number of n-grams of each text."""
         total, n = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
-        for first, part in _portions(texts):
+        for first, part in _portions(texts, _SCORED):
             grams, ends = packed_grams(part)
             at = self.slots[self._slot(grams)]
             other = np.flatnonzero(self.grams[at] != grams)
