@@ -127,7 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     sc = spark.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = split.withColumn("line", F.trim(F.regexp_replace("line", r"^\s+|\s+$", ""))).where("line != ''").withColumn("id", F.xxhash64("line"))
+    lines = split.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c"))).where("line != ''").withColumn("id", F.xxhash64("line"))
 
     shared = shared_keys(lines.select("id", "line").mapInArrow(_bands, "key long, id long"))
     needed = sc.broadcast(id_filter(shared.select("id")))

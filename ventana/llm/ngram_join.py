@@ -3,10 +3,10 @@
 Two documents are linked when the Jaccard similarity of their n-gram sets reaches a
 threshold.  The search is a T-occurrence search: a partner of a document with n n-grams
 must hold at least T of them.  As in DivideSkip, the n-gram lists of a document are
-divided into its n - T + 1 rarest, which are merged (a shuffle by n-gram takes the place
-of the heap), and the T - 1 others, which are only probed by binary search in the sets
+divided into its n - T + m rarest, which are merged (a shuffle by n-gram takes the place
+of the heap), and the T - m others, which are only probed by binary search in the sets
 of the candidates.  A partner misses at most n - T of the n-grams, so it turns up in at
-least one merged list and no link is lost.
+least m merged lists: documents that share fewer have none, and no link is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from ventana.sources.tables import read_table
 #: The most frequent n-grams that are put last in the order of merged lists. The number
 #: bounds what is sent to tasks; it affects speed only.
 FREQUENT = 1 << 19
+#: One in so many n-grams is merged beyond the n - T + 1 that are needed at least.
+MERGED_MORE = 25
 
 
 class WordHashes(dict):
@@ -104,8 +106,8 @@ def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def merged_lists(grams: np.ndarray, percent: int, frequent: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The n - T + 1 rarest n-grams of a set: unlisted ones by hash, then ``frequent`` ones by ``times``."""
-    need = len(grams) + 1 + (-percent * len(grams)) // 100
+    """The n - T + m rarest n-grams of a set: unlisted ones by hash, then ``frequent`` ones by ``times``."""
+    need = len(grams) + max(1, len(grams) // MERGED_MORE) + (-percent * len(grams)) // 100
     if not len(frequent):
         return grams[:need]
     at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
@@ -175,6 +177,10 @@ def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80)
     classes = materialize(sizes.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id")))
     chosen = sc.broadcast(id_filter(classes.select("id")))
     shared = shared_keys(texts.mapInArrow(_postings(size, percent, chosen, frequent, times), "key long, id long"))
+    # A partner is at least ``percent`` % as large, so it has at least this many lists in common.
+    common = F.greatest(F.lit(1), F.floor(F.floor(F.col("n_shingles") * percent / 100) / MERGED_MORE))
+    enough = shared.groupBy("id").count().join(sizes.select(F.col("doc_id").alias("id"), common.alias("common")).distinct(), "id")
+    shared = shared_keys(shared.join(enough.where("count >= common").select("id").distinct(), "id", "left_semi"))
     needed = sc.broadcast(id_filter(shared.select("id")))
     sets = materialize(texts.mapInArrow(_sets(size, needed), "id long, item array<long>"))
 
