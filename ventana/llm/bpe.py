@@ -41,11 +41,23 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Tokenizer:
-    """Encoder and decoder for a byte-level BPE vocabulary in the JSON form of public tokenizers."""
+    """Encoder and decoder for a byte-level BPE vocabulary in the JSON form of public tokenizers.
+
+    The tables are made on first use, so a driver that only sends the tokenizer to tasks
+    holds nothing but its description.
+    """
 
     def __init__(self, description: str):
         self.description = description
-        content = json.loads(description)
+
+    def __getattr__(self, name: str):
+        if name.startswith("__") or "id_of" in self.__dict__:
+            raise AttributeError(name)
+        self._make_tables()
+        return getattr(self, name)
+
+    def _make_tables(self) -> None:
+        content = json.loads(self.description)
         letters = _byte_letters()
 
         def raw(token: str) -> bytes:

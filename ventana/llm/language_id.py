@@ -25,6 +25,8 @@ ORDER = 4
 MOST_GRAMS = 1_000_000
 #: Labelled texts that the limits of rejection are fitted on, at most.
 LIMIT_ROWS = 1_000
+#: Characters of each of these texts; texts to identify are always read whole.
+FIT_CHARACTERS = 500
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _UNIT = np.uint64(16)
@@ -192,7 +194,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
         order = np.argsort(grams)
         by_lang[lang] = (grams[order], part["times"].to_numpy(np.int64)[order])
     model = LanguageModel(by_lang)
-    some = rows.select(F.substring("text", 1, 2_000).alias("text"), "lang").orderBy(F.xxhash64("text"), "lang").limit(LIMIT_ROWS).toPandas()
+    some = rows.select(F.substring("text", 1, FIT_CHARACTERS).alias("text"), "lang").orderBy(F.xxhash64("text"), "lang").limit(LIMIT_ROWS).toPandas()
     model.fit_limits(some["text"].tolist(), some["lang"].tolist())
     return model
 
