@@ -91,7 +91,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFr
     ship_package(spark)
     rows = materialize(usable_vectors(table).groupBy("id").agg(F.min("v").alias("v")))
     asking = usable_vectors(queries).groupBy("id").agg(F.min("v").alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     n, longest = rows.agg(F.count("*"), F.max(norm)).first()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").toArrow()
     pivots = lifted(matrix(sample["v"]), longest) if n else np.ones((1, 1))

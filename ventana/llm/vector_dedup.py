@@ -2,8 +2,10 @@
 
 Every vector lives in the cell of its nearest centroid.  It also visits each cell whose
 border it is so close to that a duplicate could live there, so that comparing the
-residents of a cell with its residents and visitors finds every link.  Large cells are
-compared in blocks of bounded size.
+residents of a cell with its residents and visitors finds the links.  How far a duplicate
+can lie beyond a border is known exactly; in many dimensions only a part of that distance
+points at the border, and visits are limited to five standard deviations of it.  Large
+cells are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ventana.llm.graph import connected_components
@@ -27,7 +29,7 @@ FIT_ROWS = 20_000
 #: Vectors per cell aimed at, and the largest number of cells (bounds what tasks receive).
 CELL_ROWS, MOST_CELLS = 2_000, 1_024
 #: Vectors per block of a cell.
-BLOCK = 2_000
+BLOCK = 4_000
 
 
 def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -44,7 +46,7 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarra
 
 def _assign(centroids: np.ndarray, least: float):
     """A row for the home cell of each vector, and one for each cell that it visits."""
-    reach = math.sqrt(2 - 2 * least) + 1e-9
+    reach = math.sqrt(2 - 2 * least) * min(1, 5 / math.sqrt(centroids.shape[1])) + 1e-9
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2) if len(centroids) <= 64 else None
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,13 +115,23 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     cells = max(1, min(MOST_CELLS, n // CELL_ROWS))
     centroids = spherical_kmeans(unit(matrix(sample["v"])), cells) if n else np.ones((1, 1))
 
-    placed = distinct.mapInArrow(_assign(centroids, least), "id long, weight long, v array<double>, cell int, resident boolean")
+    kind = distinct.schema["v"].dataType.simpleString()
+    placed = distinct.mapInArrow(_assign(centroids, least), f"id long, weight long, v {kind}, cell int, resident boolean")
     placed = materialize(placed)
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = placed.where("resident").select("cell", F.col("block").alias("i"), each.alias("j"), F.lit(True).alias("asks"), "id", "weight", "v")
-    others = placed.select("cell", each.alias("i"), F.col("block").alias("j"), F.lit(False).alias("asks"), "id", "weight", "v")
+    # Residents and all vectors of a cell are cut into blocks of their own: (i, j) pairs them.
+    blocks = placed.groupBy("cell").agg(
+        F.ceil(F.count_if("resident") / BLOCK).cast("int").alias("own"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all")
+    )
+    placed = placed.join(blocks.where("own > 0"), "cell")
+
+    def one(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), count).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    own = placed.where("resident").select("cell", one("own").alias("i"), each("all").alias("j"), F.lit(True).alias("asks"), "id", "weight", "v")
+    others = placed.select("cell", each("own").alias("i"), one("all").alias("j"), F.lit(False).alias("asks"), "id", "weight", "v")
     found = materialize(own.union(others).groupBy("cell", "i", "j").applyInArrow(_compare(least), "a long, n long, b long"))
 
     counts = found.groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "id")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """(id, v) with ``v`` as array<double>, for the rows of (vec_id, embedding) that can be compared.
+    """(id, v) for the rows of (vec_id, embedding) that can be compared; ``v`` is array<float> or array<double>.
 
     Rows without an id, and vectors that are null, zero, or hold null or non-finite
     components, are left out, as are vectors of another length than most.
     """
-    rows = table.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v"))
+    kind = "array<float>" if table.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = table.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(kind).alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     rows = rows.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
     usual = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -22,11 +23,11 @@ def usable_vectors(table: DataFrame) -> DataFrame:
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """The rows of a list column as a matrix."""
+    """The rows of a list column as a matrix in double precision."""
     rows = len(column)
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
-    return column.flatten().to_numpy().reshape(rows, -1) if rows else np.zeros((0, 1))
+    return column.flatten().to_numpy().astype(float).reshape(rows, -1) if rows else np.zeros((0, 1))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
