@@ -1,8 +1,8 @@
--- Purchase rhythm and churn risk per customer from the parsed sale date (DuckDB dialect).
+-- Purchase rhythm and churn risk per customer from the sale date text (DuckDB dialect).
 WITH g AS (
   SELECT cliente, COUNT(DISTINCT CAST(date AS DATE)) AS dias_compra,
          MIN(CAST(date AS DATE)) AS primera_compra, MAX(CAST(date AS DATE)) AS ultima_compra
-  FROM invoice_ledger
+  FROM (SELECT * EXCLUDE (date), try_strptime(trim(fecha), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d', '%Y/%m/%d %H:%M:%S', '%Y/%m/%d %H:%M', '%Y/%m/%d', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']) AS date FROM invoice_ledger)
   WHERE trim(cliente) <> '' AND date IS NOT NULL
   GROUP BY cliente
 ), a AS (

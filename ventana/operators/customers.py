@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ventana.functions.cleaning import month_key_lenient
+from ventana.functions.cleaning import month_key_lenient, parse_date
 from ventana.functions.columns import div_half_up, is_non_empty, not_blank, pos, round_double, sum0
 from ventana.operators.ranking import attach_scalars, materialize, rank_with_running_sums, top_k
 
@@ -485,18 +485,20 @@ def customer_360(df: DataFrame) -> DataFrame:
 
 
 def churn_risk(df: DataFrame) -> DataFrame:
-    """Per customer (non-blank name) from the parsed sale ``date``: purchase days, first
+    """Per customer (non-blank name) from the sale date text ``fecha``: purchase days, first
     and last purchase day, the mean gap between first and last, and days since the last
     purchase counted back from the ledger's latest purchase day.  ``riesgo`` is 'Alto'
     when that wait exceeds twice the mean gap, 'Medio' when it exceeds the gap, else
     'Bajo'; customers with a single purchase day get 'Sin historial'.
 
+    Lines without a readable sale date are left out: their ``date`` is the load time.
     Only aggregates are needed (min, max and distinct days per customer, and one global
     max), so no window ever holds a customer's rows.
     """
-    day = F.to_date(F.col("date"))
+    day = F.col("_day")
     per_customer = (
-        df.filter(not_blank("cliente") & F.col("date").isNotNull())
+        df.withColumn("_day", F.to_date(parse_date("fecha")))
+        .filter(not_blank("cliente") & day.isNotNull())
         .groupBy("cliente")
         .agg(
             F.count_distinct(day).alias("dias_compra"),

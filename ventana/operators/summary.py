@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ventana.functions.cleaning import parse_date
 from ventana.functions.columns import distinct_estimate, div_half_up, not_blank, pos, round_double, sum0
 from ventana.operators.ranking import top_k
 
@@ -127,10 +128,11 @@ def sales_rep_scorecard(df: DataFrame) -> DataFrame:
 
 def rep_monthly_sales(df: DataFrame) -> DataFrame:
     """Per sales rep (trimmed; blanks and placeholders left out) and sale month (from the
-    parsed load-time ``date``): lines, distinct invoices, signed and credit-free sales
-    and credit-free margin.  Rows without a parsed date are left out."""
-    rows = df.withColumn("_rep", rep_key()).filter(F.col("_rep").isNotNull() & F.col("date").isNotNull())
-    agg = rows.groupBy(F.col("_rep").alias("comercial"), F.date_format("date", "yyyy-MM").alias("mes")).agg(
+    date text ``fecha``): lines, distinct invoices, signed and credit-free sales
+    and credit-free margin.  Rows without a readable sale date are left out."""
+    rows = df.withColumn("_rep", rep_key()).withColumn("_day", parse_date("fecha"))
+    rows = rows.filter(F.col("_rep").isNotNull() & F.col("_day").isNotNull())
+    agg = rows.groupBy(F.col("_rep").alias("comercial"), F.date_format("_day", "yyyy-MM").alias("mes")).agg(
         F.count(F.lit(1)).alias("lineas"),
         F.count_distinct("factura").alias("facturas"),
         sum0("venta").alias("_net"),

@@ -50,7 +50,6 @@ def work_dir(spark: SparkSession) -> str:
     if key not in _LOCAL_WORK_DIRS:
         path = tempfile.mkdtemp(prefix="ventana-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
         _LOCAL_WORK_DIRS[key] = path
     return _LOCAL_WORK_DIRS[key]
 
@@ -61,32 +60,16 @@ def dataset_key(tables_dir: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:16]
 
 
-_CODE_KEY: list[str] = []
-
-
-def code_key() -> str:
-    """A short fingerprint of this package's source, so state written by another
-    version of the code (another cleaning rule, another model) is never reused."""
-    if not _CODE_KEY:
-        package_dir = os.path.dirname(os.path.abspath(__file__))
-        digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(package_dir)):
-            for name in sorted(files):
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    digest.update(os.path.relpath(full, package_dir).encode("utf-8"))
-                    with open(full, "rb") as fh:
-                        digest.update(fh.read())
-        _CODE_KEY.append(digest.hexdigest()[:12])
-    return _CODE_KEY[0]
+#: Format of the stored state.  Raise it when a change makes older state unreadable or wrong.
+STATE_FORMAT = 2
 
 
 def state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Per-job, per-dataset, per-code-version folder under the shared work folder.
+    """Per-job, per-dataset folder under the shared work folder.
 
-    A rerun of the same code on the same tables resumes from this folder (stream
+    A rerun on the same tables resumes from this folder (stream
     checkpoints, committed ledger versions, the trained model)."""
-    return f"{work_dir(spark)}/{job}/{dataset_key(tables_dir)}-{code_key()}"
+    return f"{work_dir(spark)}/{job}/{dataset_key(tables_dir)}-v{STATE_FORMAT}"
 
 
 def session_state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:

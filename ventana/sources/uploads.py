@@ -46,9 +46,12 @@ HEADER_SCHEMA = T.StructType(
 )
 
 BOM = "\ufeff"
+#: The largest limit that the csv module takes on every platform; its default fails on long fields.
+_LONGEST_FIELD = 2**31 - 1
 
 
 def _reader(content: str):
+    csv.field_size_limit(_LONGEST_FIELD)
     text = content[1:] if content.startswith(BOM) else content
     return csv.reader(io.StringIO(text, newline=""), skipinitialspace=True, strict=False)
 

@@ -20,7 +20,7 @@ from ventana.sources.tables import conform_ledger, read_ledger
 from ventana.streaming.versioned import BatchParts, ChangeLogTable, VersionedTable
 
 
-def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """The ledger table read as a stream of appended Parquet files."""
     raw = table_stream(spark, tables_dir, "invoice_ledger", table_schema(spark, tables_dir, "invoice_ledger"), max_files)
     return conform_ledger(raw)
@@ -28,21 +28,23 @@ def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int = 1) -> D
 
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
     """The stored schema of a table's files (read from the Parquet footers)."""
-    return spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
+    return spark.read.parquet(_table_files(tables_dir, name)).schema
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table from a folder holding several tables.
+def _table_files(tables_dir: str, name: str) -> str:
+    """A path that matches a table stored as a file or a folder, and files added beside it."""
+    return f"{tables_dir.rstrip('/')}/{{{name},{name}-*}}.parquet"
 
-    The folder is the stream's directory and a file-name filter keeps the table's own
-    files, so files added later under the same name pattern are picked up as new data.
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of one table: ``<name>.parquet`` (a file or a folder of part
+    files) and ``<name>-*.parquet`` beside it.  A batch takes all waiting files, or at most
+    ``max_files``.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(tables_dir)
-    )
+    stream = spark.readStream.schema(schema)
+    if max_files:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    return stream.parquet(_table_files(tables_dir, name))
 
 
 def _run(writer, checkpoint: str) -> None:
