@@ -94,13 +94,15 @@ def shared_keys(postings: DataFrame) -> DataFrame:
     return materialize(lists.where("id != hub OR next != id").drop("next").distinct())
 
 
-def link_groups(shared: DataFrame, items: DataFrame, grams: Callable, percent: int) -> DataFrame:
+def link_groups(shared: DataFrame, items: DataFrame, grams: Callable, percent: int, by_key: bool = False) -> DataFrame:
     """Components (id, component_id) of items whose sets reach a Jaccard similarity.
 
     ``shared`` comes from ``shared_keys``; ``items`` holds (id, item) for all its ids and
     ``grams`` turns the Arrow scalar of an item into the sorted hashes of its set.  Every
     item is compared with the hubs of its keys.  Families of items that hang together by
-    keys but not by links are then compared in full, in blocks of bounded size.
+    keys but not by links are then compared in full, in blocks of bounded size.  With
+    ``by_key`` the items of each key are a family: best for few keys per item, since
+    families that hang together by chains of keys can grow with the input.
     """
     pairs = materialize(
         shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
@@ -111,14 +113,22 @@ def link_groups(shared: DataFrame, items: DataFrame, grams: Callable, percent: i
     links = materialize(joined.select("a", "b", "item_a", "item_b").mapInArrow(_similar(grams, percent), "a long, b long"))
 
     parts = connected_components(links).select("id", F.col("component_id").alias("part"))
-    families = connected_components(pairs).withColumnRenamed("component_id", "family")
+    if by_key:
+        families = shared.select(F.col("key").alias("family"), "id")
+    else:
+        families = connected_components(pairs).withColumnRenamed("component_id", "family")
     members = materialize(families.join(parts, "id", "left").select("family", "id", F.coalesce("part", "id").alias("part")))
-    sizes = members.groupBy("family", "part").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("family", "part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     sizes = sizes.groupBy("family").agg(
-        F.sum("n").alias("n"), F.count("*").alias("parts"), F.max(F.struct("n", "part")).getField("part").alias("largest")
+        F.sum("n").alias("n"),
+        F.count("*").alias("parts"),
+        F.max(F.struct("n", "part")).getField("part").alias("largest"),
+        F.bit_xor("ids").alias("ids"),
     )
+    # Keys with the same items are one family.
+    sizes = sizes.where("parts > 1 AND n > 2").groupBy("n", "ids").agg(F.min(F.struct("family", "largest")).alias("one"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    apart = materialize(sizes.where("parts > 1 AND n > 2").select("family", "largest", blocks.alias("blocks")))
+    apart = materialize(sizes.select("one.family", "one.largest", blocks.alias("blocks")))
     rows = members.join(apart, "family").join(items, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = rows.where("part != largest").select("family", F.col("own").alias("i"), other.alias("j"), F.lit(True).alias("asks"), "id", "part", "item")
