@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,15 +150,25 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``n_removed``.  Null texts stay null, with 0 in both.  Columns of ``docs`` that have
     these names are replaced.
     """
-    gone = repeated_lines(docs).select(F.col("doc_id").alias("__doc_id"), F.col("removed").alias("__removed"))
-    out = docs.join(gone, F.col("doc_id").cast("long") == F.col("__doc_id"), "left")
+    gone = materialize(repeated_lines(docs).select(F.col("doc_id").alias("__doc_id"), F.col("removed").alias("__removed")))
+    losing = docs.sparkSession.sparkContext.broadcast(id_filter(gone))
+
+    @F.pandas_udf("boolean")
+    def loses(ids: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(losing.value, ids.to_numpy(np.int64)))
+
+    # Only documents that may lose lines are shuffled to meet their line numbers.
+    marked = docs.withColumn("__loses", loses(F.coalesce(F.col("doc_id").cast("long"), F.lit(0))))
+    joined = marked.where("__loses").join(gone, F.col("doc_id").cast("long") == F.col("__doc_id"), "left")
+    none = [F.lit(None).cast(gone.schema[x].dataType).alias(x) for x in gone.columns]
+    out = joined.union(marked.where("NOT __loses").select("*", *none))
     lines = F.split(F.col("text").cast("string"), "\n")
     kept = F.filter(lines, lambda _, k: ~F.array_contains("__removed", k))
     return (
         out.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
         .withColumn("n_removed", F.coalesce(F.size("__removed"), F.lit(0)))
         .withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .drop("__doc_id", "__removed")
+        .drop("__doc_id", "__removed", "__loses")
     )
 
 
