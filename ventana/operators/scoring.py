@@ -131,10 +131,11 @@ def ui_label_columns(p: Column) -> dict[str, Column]:
     }
 
 
-def _ledger_inputs(df: DataFrame) -> DataFrame:
+def _ledger_inputs(df: DataFrame, **more: Column) -> DataFrame:
     """Scoring inputs of ledger lines: null amounts as 0 and null text as 'Unknown';
     negative amounts are kept."""
     return df.select(
+        *[c.alias(name) for name, c in more.items()],
         "id",
         F.coalesce("venta", F.lit(0).cast("decimal(15,4)")).alias("venta"),
         F.coalesce("mb", F.lit(0).cast("decimal(15,4)")).alias("mb"),
@@ -165,6 +166,7 @@ def rule_score_ui_labels(df: DataFrame, scorer: Scorer = rule_scorer) -> DataFra
     return scored.select("id", *[c.alias(n) for n, c in labels.items()])
 
 
-def rule_probability(df: DataFrame, scorer: Scorer = rule_scorer) -> DataFrame:
-    """``id`` with the unrounded probability ``p`` of every ledger line."""
-    return scorer(_ledger_inputs(df)).select("id", F.col("_p").alias("p"))
+def rule_probability(df: DataFrame, scorer: Scorer = rule_scorer, **more: Column) -> DataFrame:
+    """``id`` with the unrounded probability ``p`` of every ledger line, and the columns ``more`` of the line."""
+    scored = scorer(_ledger_inputs(df, **more))
+    return scored.select("id", F.col("_p").alias("p"), *more)

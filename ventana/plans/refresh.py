@@ -1,7 +1,7 @@
 """Publish every dashboard report from one consistent ledger version.
 
 The upload job commits a ledger version first; every report is then computed from
-that pinned version (read once and reused) and written under the version's own
+that pinned version and written under the version's own
 folder, so a dashboard never mixes reports of two different loads.
 """
 
@@ -42,6 +42,25 @@ DASHBOARD_REPORTS = {
     "sales_rep_list": lookup.sales_reps,
     "recommend_lines": recommend.recommend_lines,
     "recommend_customers": recommend.recommend_customers,
+    "customer_ranking_stats": lambda df: customers.customer_ranking_stats(customers.customer_ranking(df)),
+    "acquisition_stats": lambda df: customers.acquisition_stats(customers.acquisition_trend(df)),
+    "acquisition_momentum": lambda df: customers.acquisition_momentum(customers.acquisition_trend(df)),
+    "acquisition_momentum_stats": lambda df: customers.acquisition_momentum_stats(
+        customers.acquisition_momentum(customers.acquisition_trend(df))
+    ),
+    "customer_360": customers.customer_360,
+    "product_comparison_stats": lambda df: products.product_comparison_stats(products.product_comparison_ranked(df)),
+    "product_rotation_stats": lambda df: products.product_rotation_stats(products.product_rotation_ranked(df)),
+    "product_pareto_stats": lambda df: products.pareto_stats(products.pareto(df)),
+    "column_completeness": profiling.completeness,
+    "sample_ledger_rows": profiling.sample_rows,
+    "date_format_profile": profiling.date_formats,
+    "first_purchases": profiling.first_purchases,
+    "busiest_dates": profiling.busiest_dates,
+    "dimension_coverage": profiling.dimension_coverage,
+    "customer_profiles": recommend.customer_profiles,
+    "category_affinity": lambda df: recommend.category_affinity(recommend.recommend_lines(df)),
+    "search_recommendations": lambda df: recommend.search_recommendations(recommend.recommend_lines(df)),
 }
 
 
@@ -54,7 +73,7 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, parallel_job
     store = ledger_store(spark, tables_dir)
     apply_uploads(store, read_ledger(spark, tables_dir), read_uploads(spark, tables_dir))
     version = store.latest().version
-    ledger = store.read(version).cache()
+    ledger = store.read(version)
     out_root = f"{state_dir(spark, 'dashboard_reports', tables_dir)}/v{version}"
 
     def publish(item):
@@ -63,13 +82,10 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, parallel_job
         report(ledger).write.mode("overwrite").parquet(path)
         return int(version), name, int(spark.read.parquet(path).count()), path
 
-    # The reports are independent small jobs over one cached ledger version; submitting
+    # The reports are independent small jobs, each reading its own few columns; submitting
     # a few at once keeps the cluster busy while each waits on its last stage.
-    try:
-        with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-            published = list(pool.map(publish, DASHBOARD_REPORTS.items()))
-    finally:
-        ledger.unpersist()
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        published = list(pool.map(publish, DASHBOARD_REPORTS.items()))
     return spark.createDataFrame(
         published, "ledger_version bigint, report string, row_count bigint, path string"
     )
