@@ -82,11 +82,15 @@ def in_filter(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def shared_keys(postings: DataFrame) -> DataFrame:
-    """The rows of ``postings`` (key, id) whose key has several ids, with the smallest as ``hub``."""
-    by_key = Window.partitionBy("key").orderBy("id")
+def shared_keys(postings: DataFrame, *also: str) -> DataFrame:
+    """The rows of ``postings`` (key, id) whose key has several ids, with the smallest as ``hub``.
+
+    Columns named in ``also`` are part of the key.
+    """
+    by_key = Window.partitionBy("key", *also).orderBy("id")
     lists = postings.select(
         "key",
+        *also,
         "id",
         F.first("id").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"),
         F.lead("id").over(by_key).alias("next"),
@@ -94,15 +98,14 @@ def shared_keys(postings: DataFrame) -> DataFrame:
     return materialize(lists.where("id != hub OR next != id").drop("next").distinct())
 
 
-def link_groups(shared: DataFrame, items: DataFrame, grams: Callable, percent: int, by_key: bool = False) -> DataFrame:
+def link_groups(shared: DataFrame, families: DataFrame, items: DataFrame, grams: Callable, percent: int) -> DataFrame:
     """Components (id, component_id) of items whose sets reach a Jaccard similarity.
 
     ``shared`` comes from ``shared_keys``; ``items`` holds (id, item) for all its ids and
     ``grams`` turns the Arrow scalar of an item into the sorted hashes of its set.  Every
-    item is compared with the hubs of its keys.  Families of items that hang together by
-    keys but not by links are then compared in full, in blocks of bounded size.  With
-    ``by_key`` the items of each key are a family: best for few keys per item, since
-    families that hang together by chains of keys can grow with the input.
+    item is compared with the hubs of its keys.  What is still apart within one of the
+    ``families`` (family, id) is then compared in full, in blocks of bounded size; any two
+    items that may be linked must have a family in common.
     """
     pairs = materialize(
         shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
@@ -113,10 +116,6 @@ def link_groups(shared: DataFrame, items: DataFrame, grams: Callable, percent: i
     links = materialize(joined.select("a", "b", "item_a", "item_b").mapInArrow(_similar(grams, percent), "a long, b long"))
 
     parts = connected_components(links).select("id", F.col("component_id").alias("part"))
-    if by_key:
-        families = shared.select(F.col("key").alias("family"), "id")
-    else:
-        families = connected_components(pairs).withColumnRenamed("component_id", "family")
     members = materialize(families.join(parts, "id", "left").select("family", "id", F.coalesce("part", "id").alias("part")))
     sizes = members.groupBy("family", "part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     sizes = sizes.groupBy("family").agg(
@@ -125,7 +124,7 @@ def link_groups(shared: DataFrame, items: DataFrame, grams: Callable, percent: i
         F.max(F.struct("n", "part")).getField("part").alias("largest"),
         F.bit_xor("ids").alias("ids"),
     )
-    # Keys with the same items are one family.
+    # Families of the same items are compared once.
     sizes = sizes.where("parts > 1 AND n > 2").groupBy("n", "ids").agg(F.min(F.struct("family", "largest")).alias("one"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     apart = materialize(sizes.select("one.family", "one.largest", blocks.alias("blocks")))

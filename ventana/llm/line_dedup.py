@@ -134,7 +134,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     needed = sc.broadcast(id_filter(shared.select("id")))
     compared = materialize(lines.select("id", "line").mapInArrow(_chosen(needed), "id long, item string").dropDuplicates(["id"]))
 
-    groups = link_groups(shared, compared, shingles, SIMILARITY, by_key=True)
+    same_band = shared.select(F.col("key").alias("family"), "id")
+    groups = link_groups(shared, same_band, compared, shingles, SIMILARITY)
     places = lines.select("id", "doc_id", "line_no").join(groups, "id", "left")
     places = places.select("doc_id", "line_no", F.coalesce("component_id", "id").alias("component"))
     first = places.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")

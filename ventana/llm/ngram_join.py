@@ -11,15 +11,16 @@ least m merged lists: documents that share fewer have none, and no link is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventana.llm.graph import id_filter, in_filter, link_groups, shared_keys
+from ventana.llm.graph import connected_components, id_filter, in_filter, link_groups, shared_keys
 from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
@@ -151,6 +152,23 @@ def _stored_set(item: pa.Scalar) -> np.ndarray:
     return item.values.to_numpy().view(np.uint64)
 
 
+def _size_classes(percent: int) -> Column:
+    """The two size classes of a set: sets whose sizes allow a link have one in common."""
+    own = F.floor(F.log("n_shingles") / math.log(101 / percent)).cast("int")
+    return F.array(own, own + 1)
+
+
+def _families(shared: DataFrame) -> DataFrame:
+    """(family, id): documents of a size class that hang together by merged lists."""
+
+    def member(column: str) -> Column:
+        return F.xxhash64(column, "size_class")
+
+    chained = connected_components(shared.where("id != hub").select(member("hub").alias("a"), member("id").alias("b")))
+    members = shared.select("id", member("id").alias("member")).distinct()
+    return members.join(chained.withColumnRenamed("id", "member"), "member").select(F.col("component_id").alias("family"), "id")
+
+
 def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` %.
 
@@ -179,12 +197,15 @@ def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80)
     shared = shared_keys(texts.mapInArrow(_postings(size, percent, chosen, frequent, times), "key long, id long"))
     # A partner is at least ``percent`` % as large, so it has at least this many lists in common.
     common = F.greatest(F.lit(1), F.floor(F.floor(F.col("n_shingles") * percent / 100) / MERGED_MORE))
-    enough = shared.groupBy("id").count().join(sizes.select(F.col("doc_id").alias("id"), common.alias("common")).distinct(), "id")
-    shared = shared_keys(shared.join(enough.where("count >= common").select("id").distinct(), "id", "left_semi"))
+    known = sizes.select(F.col("doc_id").alias("id"), common.alias("common"), _size_classes(percent).alias("classes")).distinct()
+    enough = shared.groupBy("id").count().join(known, "id").where("count >= common").select("id", "classes")
+    # Lists are split by size class, so that a passage does not tie short documents to long ones.
+    split = shared.join(enough, "id").select("key", F.explode("classes").alias("size_class"), "id")
+    shared = shared_keys(split, "size_class")
     needed = sc.broadcast(id_filter(shared.select("id")))
     sets = materialize(texts.mapInArrow(_sets(size, needed), "id long, item array<long>"))
 
-    groups = link_groups(shared, sets, _stored_set, percent)
+    groups = link_groups(shared, _families(shared), sets, _stored_set, percent)
     members = classes.join(groups, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     alone = sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return sizes.where("n_shingles > 0").join(members, "same").select("doc_id", "n_shingles", "component_id").union(alone)
