@@ -98,18 +98,23 @@ def shared_keys(postings: DataFrame, *also: str) -> DataFrame:
     return materialize(lists.where("id != hub OR next != id").drop("next").distinct())
 
 
-def link_groups(shared: DataFrame, families: DataFrame, items: DataFrame, grams: Callable, percent: int) -> DataFrame:
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every id in ``shared`` and the hubs of its keys."""
+    return shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def link_groups(
+    pairs: DataFrame, families: DataFrame, items: DataFrame, grams: Callable, percent: int, least: int = 3
+) -> DataFrame:
     """Components (id, component_id) of items whose sets reach a Jaccard similarity.
 
-    ``shared`` comes from ``shared_keys``; ``items`` holds (id, item) for all its ids and
-    ``grams`` turns the Arrow scalar of an item into the sorted hashes of its set.  Every
-    item is compared with the hubs of its keys.  What is still apart within one of the
-    ``families`` (family, id) is then compared in full, in blocks of bounded size; any two
-    items that may be linked must have a family in common.
+    ``items`` holds (id, item) for all ids and ``grams`` turns the Arrow scalar of an item
+    into the sorted hashes of its set.  The ``pairs`` (a, b) are compared first.  What is
+    still apart within one of the ``families`` (family, id) is then compared in full, in
+    blocks of bounded size; any two items that may be linked must have a family in common.
+    Families of fewer than ``least`` items are settled by the pairs alone.
     """
-    pairs = materialize(
-        shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    )
+    pairs = materialize(pairs)
     joined = pairs
     for x in "ab":
         joined = joined.join(items.select(F.col("id").alias(x), F.col("item").alias(f"item_{x}")), x)
@@ -125,14 +130,22 @@ def link_groups(shared: DataFrame, families: DataFrame, items: DataFrame, grams:
         F.bit_xor("ids").alias("ids"),
     )
     # Families of the same items are compared once.
-    sizes = sizes.where("parts > 1 AND n > 2").groupBy("n", "ids").agg(F.min(F.struct("family", "largest")).alias("one"))
+    sizes = sizes.where(F.col("n") >= least).where("parts > 1").groupBy("n", "ids").agg(F.min(F.struct("family", "largest")).alias("one"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     apart = materialize(sizes.select("one.family", "one.largest", blocks.alias("blocks")))
     rows = members.join(apart, "family").join(items, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = rows.where("part != largest").select("family", F.col("own").alias("i"), other.alias("j"), F.lit(True).alias("asks"), "id", "part", "item")
-    right = rows.select("family", other.alias("i"), F.col("own").alias("j"), F.lit(False).alias("asks"), "id", "part", "item")
-    more = left.union(right).groupBy("family", "i", "j").applyInArrow(_compare_block(grams, percent), "a long, b long")
+    # An item goes to its own block and to each pair of that block with another.
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "family",
+        F.least("own", "other").alias("i"),
+        F.greatest("own", "other").alias("j"),
+        "own",
+        (F.col("part") != F.col("largest")).alias("asks"),
+        "id",
+        "part",
+        "item",
+    )
+    more = rows.groupBy("family", "i", "j").applyInArrow(_compare_block(grams, percent), "a long, b long")
     return connected_components(links.union(more))
 
 
@@ -156,18 +169,22 @@ def _similar(grams: Callable, percent: int):
 
 
 def _compare_block(grams: Callable, percent: int):
-    """Links between the asking items of a block and the others, without those that merge nothing."""
+    """Links within a block, or between two, without those that merge nothing.
+
+    Items that do not ask are linked already.  One of them is compared first; what it
+    links need not ask any more, since every item that is still apart does.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        sets = [grams(x) for x in table["item"]]
+        asks, own = table["asks"].to_numpy(), table["own"].to_numpy()
         ids, parts = table["id"].to_numpy(), table["part"].to_numpy()
         found: list[tuple[int, int]] = []
-        others = np.flatnonzero(~asks)
-        if asks.any() and len(others):
-            lengths = np.array([len(sets[k]) for k in others])
+        if asks.any():
+            within = table["i"][0] == table["j"][0]
+            sets = [grams(x) for x in table["item"]]
+            lengths = np.array([len(x) for x in sets])
             starts = np.cumsum(lengths) - lengths
-            values, place = np.unique(np.concatenate([sets[k] for k in others]), return_inverse=True)
+            values, place = np.unique(np.concatenate(sets), return_inverse=True)
             root = {part: part for part in parts.tolist()}
 
             def top(part: int) -> int:
@@ -175,16 +192,25 @@ def _compare_block(grams: Callable, percent: int):
                     part = root[part]
                 return part
 
-            for k in np.flatnonzero(asks):
-                at = np.minimum(np.searchsorted(values, sets[k]), len(values) - 1)
-                own = np.zeros(len(values), bool)
-                own[at[values[at] == sets[k]]] = True
-                common = np.add.reduceat(own[place], starts, dtype=np.int64)
-                linked = others[100 * common >= percent * (len(sets[k]) + lengths - common)]
+            def ask(k: int) -> None:
+                asked = np.zeros(len(values), bool)
+                asked[place[starts[k] : starts[k] + lengths[k]]] = True
+                common = np.add.reduceat(asked[place], starts, dtype=np.int64)
+                linked = 100 * common >= percent * (lengths[k] + lengths - common)
+                linked = np.flatnonzero(linked if within else linked & (own != own[k]))
                 for part, first in zip(*np.unique(parts[linked], return_index=True)):
                     if top(int(part)) != top(int(parts[k])):
                         root[top(int(part))] = top(int(parts[k]))
                         found.append((int(ids[k]), int(ids[linked[first]])))
+
+            settled = set()
+            if not asks.all():
+                first = int(np.flatnonzero(~asks)[0])
+                ask(first)
+                settled = {part for part in root if top(part) == top(int(parts[first]))}
+            for k in np.flatnonzero(asks):
+                if int(parts[k]) not in settled:
+                    ask(k)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     return run

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventana.llm.graph import id_filter, in_filter, link_groups, shared_keys
+from ventana.llm.graph import hub_pairs, id_filter, in_filter, link_groups, shared_keys
 from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
@@ -135,7 +135,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     compared = materialize(lines.select("id", "line").mapInArrow(_chosen(needed), "id long, item string").dropDuplicates(["id"]))
 
     same_band = shared.select(F.col("key").alias("family"), "id")
-    groups = link_groups(shared, same_band, compared, shingles, SIMILARITY)
+    groups = link_groups(hub_pairs(shared), same_band, compared, shingles, SIMILARITY)
     places = lines.select("id", "doc_id", "line_no").join(groups, "id", "left")
     places = places.select("doc_id", "line_no", F.coalesce("component_id", "id").alias("component"))
     first = places.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")

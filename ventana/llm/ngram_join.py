@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventana.llm.graph import connected_components, id_filter, in_filter, link_groups, shared_keys
+from ventana.llm.graph import BLOCK, connected_components, id_filter, in_filter, link_groups, shared_keys
 from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
@@ -158,15 +158,23 @@ def _size_classes(percent: int) -> Column:
     return F.array(own, own + 1)
 
 
-def _families(shared: DataFrame) -> DataFrame:
-    """(family, id): documents of a size class that hang together by merged lists."""
+def _families(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(family, id): documents of a size class that hang together by merged lists.
+
+    Besides, the pairs (a, b) of hubs and other documents in families of several blocks.
+    """
 
     def member(column: str) -> Column:
-        return F.xxhash64(column, "size_class")
+        return F.xxhash64(column, "size_class").alias("member")
 
-    chained = connected_components(shared.where("id != hub").select(member("hub").alias("a"), member("id").alias("b")))
-    members = shared.select("id", member("id").alias("member")).distinct()
-    return members.join(chained.withColumnRenamed("id", "member"), "member").select(F.col("component_id").alias("family"), "id")
+    hubs = materialize(shared.where("id != hub").select("size_class", "hub", "id").distinct())
+    chained = connected_components(hubs.select(member("hub").alias("a"), member("id").alias("b")))
+    chained = materialize(chained.select(F.col("id").alias("member"), F.col("component_id").alias("family")))
+    members = hubs.select("size_class", F.explode(F.array("hub", "id")).alias("id")).distinct()
+    families = materialize(members.select(member("id"), "id").join(chained, "member").select("family", "id"))
+    large = families.groupBy("family").count().where(F.col("count") > BLOCK)
+    pairs = hubs.select(member("id"), F.col("hub").alias("a"), F.col("id").alias("b")).join(chained, "member")
+    return families, pairs.join(large, "family", "left_semi").select("a", "b").distinct()
 
 
 def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -205,7 +213,8 @@ def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80)
     needed = sc.broadcast(id_filter(shared.select("id")))
     sets = materialize(texts.mapInArrow(_sets(size, needed), "id long, item array<long>"))
 
-    groups = link_groups(shared, _families(shared), sets, _stored_set, percent)
+    families, pairs = _families(shared)
+    groups = link_groups(pairs, families, sets, _stored_set, percent, least=2)
     members = classes.join(groups, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     alone = sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return sizes.where("n_shingles > 0").join(members, "same").select("doc_id", "n_shingles", "component_id").union(alone)
