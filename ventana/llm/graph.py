@@ -24,6 +24,9 @@ FILTER_BITS = 1 << 27
 #: Items of a block when a family is compared in full.
 BLOCK = 1000
 
+#: Hashes that a task indexes at a time within a block.
+PORTION = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Distributed union-find: (id, component_id) for every id in ``links`` (a, b).
@@ -168,6 +171,17 @@ def _similar(grams: Callable, percent: int):
     return run
 
 
+def _portions(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of sets that hold about PORTION hashes together; a longer set is one of its own."""
+    low, held = 0, 0
+    for k, length in enumerate(lengths.tolist()):
+        if held and held + length > PORTION:
+            yield low, k
+            low, held = k, 0
+        held += length
+    yield low, len(lengths)
+
+
 def _compare_block(grams: Callable, percent: int):
     """Links within a block, or between two, without those that merge nothing.
 
@@ -183,8 +197,6 @@ def _compare_block(grams: Callable, percent: int):
             within = table["i"][0] == table["j"][0]
             sets = [grams(x) for x in table["item"]]
             lengths = np.array([len(x) for x in sets])
-            starts = np.cumsum(lengths) - lengths
-            values, place = np.unique(np.concatenate(sets), return_inverse=True)
             root = {part: part for part in parts.tolist()}
 
             def top(part: int) -> int:
@@ -192,25 +204,28 @@ def _compare_block(grams: Callable, percent: int):
                     part = root[part]
                 return part
 
-            def ask(k: int) -> None:
-                asked = np.zeros(len(values), bool)
-                asked[place[starts[k] : starts[k] + lengths[k]]] = True
-                common = np.add.reduceat(asked[place], starts, dtype=np.int64)
-                linked = 100 * common >= percent * (lengths[k] + lengths - common)
-                linked = np.flatnonzero(linked if within else linked & (own != own[k]))
-                for part, first in zip(*np.unique(parts[linked], return_index=True)):
-                    if top(int(part)) != top(int(parts[k])):
-                        root[top(int(part))] = top(int(parts[k]))
-                        found.append((int(ids[k]), int(ids[linked[first]])))
+            def ask(askers: Iterable[int]) -> None:
+                for low, high in _portions(lengths):
+                    values, place = np.unique(np.concatenate(sets[low:high]), return_inverse=True)
+                    starts = np.cumsum(lengths[low:high]) - lengths[low:high]
+                    for k in askers:
+                        at = np.minimum(np.searchsorted(values, sets[k]), len(values) - 1)
+                        asked = np.zeros(len(values), bool)
+                        asked[at[values[at] == sets[k]]] = True
+                        common = np.add.reduceat(asked[place], starts, dtype=np.int64)
+                        linked = 100 * common >= percent * (lengths[k] + lengths[low:high] - common)
+                        linked = low + np.flatnonzero(linked if within else linked & (own[low:high] != own[k]))
+                        for part, first in zip(*np.unique(parts[linked], return_index=True)):
+                            if top(int(part)) != top(int(parts[k])):
+                                root[top(int(part))] = top(int(parts[k]))
+                                found.append((int(ids[k]), int(ids[linked[first]])))
 
             settled = set()
             if not asks.all():
                 first = int(np.flatnonzero(~asks)[0])
-                ask(first)
+                ask([first])
                 settled = {part for part in root if top(part) == top(int(parts[first]))}
-            for k in np.flatnonzero(asks):
-                if int(parts[k]) not in settled:
-                    ask(k)
+            ask([k for k in np.flatnonzero(asks) if int(parts[k]) not in settled])
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     return run
