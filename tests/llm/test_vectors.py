@@ -47,6 +47,16 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert all((rows[k].n_links, rows[k].component_id) == (0, k) for k in range(len(unit), len(rows)))
 
 
+def test_links_across_cells_along_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 60)
+    vectors = np.zeros((900, 64))
+    vectors[:, :3] = np.random.default_rng(5).normal(size=(900, 3))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in near_duplicate_vectors(table).collect()}
+    assert [links[k] for k in range(900)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_neighbours_are_found_and_ranked(spark):
     vectors = _vectors(3000)
     table = _table(spark, vectors)

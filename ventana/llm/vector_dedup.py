@@ -1,11 +1,10 @@
 """Near-duplicate embeddings by cosine similarity within spherical k-means cells.
 
-Every vector lives in the cell of its nearest centroid.  It also visits each cell whose
-border it is so close to that a duplicate could live there, so that comparing the
-residents of a cell with its residents and visitors finds the links.  How far a duplicate
-can lie beyond a border is known exactly; in many dimensions only a part of that distance
-points at the border, and visits are limited to five standard deviations of it.  Large
-cells are compared in blocks of bounded size.
+Every vector lives in the cell of its nearest centroid.  It also visits cells whose border
+it is so close to that a duplicate could live there, so that comparing the residents of a
+cell with its residents and visitors finds every link.  Of two cells, only one gets
+visitors from the other, and a link between them counts for both of its ends.  Large cells
+are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -46,7 +45,9 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarra
 
 def _assign(centroids: np.ndarray, least: float):
     """A row for the home cell of each vector, and one for each cell that it visits."""
-    reach = math.sqrt(2 - 2 * least) * min(1, 5 / math.sqrt(centroids.shape[1])) + 1e-9
+    # A unit vector further than this from a border has a smaller cosine with all beyond it.
+    reach = math.sqrt(1 - max(0, least) ** 2)
+    number = np.arange(len(centroids))
     apart = np.linalg.norm(centroids[:, None] - centroids[None], axis=2) if len(centroids) <= 64 else None
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +57,9 @@ def _assign(centroids: np.ndarray, least: float):
                 near = unit(matrix(part.column(2))) @ centroids.T
                 home = near.argmax(axis=1)
                 between = apart[home] if apart is not None else np.sqrt(np.maximum(0, 2 - 2 * centroids[home] @ centroids.T))
-                row, cell = np.nonzero(near.max(axis=1, keepdims=True) - near <= reach * between + 1e-9)
+                close = near.max(axis=1, keepdims=True) - near <= reach * between + 1e-7
+                goes = (home[:, None] < number) == ((home[:, None] + number) % 2 == 0)
+                row, cell = np.nonzero(close & goes | (home[:, None] == number))
                 out = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [*out.columns, pa.array(cell.astype(np.int32)), pa.array(cell == home[row])], ["id", "weight", "v", "cell", "resident"]
@@ -66,7 +69,7 @@ def _assign(centroids: np.ndarray, least: float):
 
 
 def _compare(least: float):
-    """Link counts of the residents of a block, and links that keep its groups connected."""
+    """Link counts of the residents and visitors of a block, and links that keep its groups connected."""
 
     def run(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
@@ -90,6 +93,9 @@ def _compare(least: float):
                         group[group == g] = k
                 out.extend((int(ids[own[k]]), 0, int(ids[others[x]])) for x in fresh)
                 group[fresh] = k
+            # Residents ask for themselves in their own blocks; visitors are counted here.
+            for x in np.flatnonzero(linked.any(axis=0) & ~table["resident"].to_numpy()[others]):
+                out.append((int(ids[others[x]]), int(weight[own][linked[:, x]].sum()), None))
         a, n, b = zip(*out) if out else ((), (), ())
         return pa.table({"a": pa.array(a, pa.int64()), "n": pa.array(n, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -130,8 +136,8 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95) -> DataFrame:
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    own = placed.where("resident").select("cell", one("own").alias("i"), each("all").alias("j"), F.lit(True).alias("asks"), "id", "weight", "v")
-    others = placed.select("cell", each("own").alias("i"), one("all").alias("j"), F.lit(False).alias("asks"), "id", "weight", "v")
+    own = placed.where("resident").select("cell", one("own").alias("i"), each("all").alias("j"), F.lit(True).alias("asks"), "resident", "id", "weight", "v")
+    others = placed.select("cell", each("own").alias("i"), one("all").alias("j"), F.lit(False).alias("asks"), "resident", "id", "weight", "v")
     found = materialize(own.union(others).groupBy("cell", "i", "j").applyInArrow(_compare(least), "a long, n long, b long"))
 
     counts = found.groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "id")
