@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from ventana.llm import language_id
 from ventana.llm.language_id import fit_language_model, identify_languages, packed_grams
 from ventana.llm.toxicity import BlockMaxIndex, fit_toxicity, monotone, score_toxicity
 
@@ -31,12 +32,27 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert fit_language_model(docs.limit(0)) is None
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
-    for one in model.models:  # a distribution over the next character
-        history = model.grams[:20] >> np.uint64(16) << np.uint64(16)
+    part = model.part(0).value
+    for one in part.models:  # a distribution over the next character
+        history = part.grams[:20] >> np.uint64(16) << np.uint64(16)
         every = (history[:, None] | np.arange(1 << 16, dtype=np.uint64)).ravel()
         assert np.allclose(one.probability(every).reshape(len(history), -1).sum(axis=1), 1)
 
 
+def test_rare_language_in_a_table_of_many_parts(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(k, _text(rng, "the ing and ion st er", 60), "xx") for k in range(200)] + [(k, _text(rng, "que ción los ado ñ es", 60), "yy") for k in range(200, 206)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, None), (None, None, None)], "doc_id long, text string, lang string")
+    whole = fit_language_model(docs)
+    want = sorted(map(repr, identify_languages(docs, whole).selectExpr("doc_id", "lang_pred", "round(score, 6)", "rejected").collect()))
+    monkeypatch.setattr(language_id, "PART_GRAMS", 100)
+    model = fit_language_model(docs)
+    assert len(whole.starts) == 1 < len(model.starts) and np.allclose(model.limits, whole.limits)
+    found = identify_languages(docs, model)
+    assert sorted(map(repr, found.selectExpr("doc_id", "lang_pred", "round(score, 6)", "rejected").collect())) == want
+    assert {r.lang_pred for r in found.where("doc_id >= 200").collect()} == {"yy"}
+
+
 def test_grams_of_texts_do_not_mix():
     alone = [packed_grams([x])[0].tolist() for x in ("Ab c!?d", "", "xyz")]
     grams, ends = packed_grams(["Ab c!?d", "", "xyz"])

@@ -4,29 +4,38 @@ Character n-grams are counted per language over all labelled texts.  Four charac
 pack into one 64-bit number, so a model is a few sorted arrays, and the history and the
 suffix of an n-gram are a shift and a mask away.  A text gets the language with the
 lowest cross-entropy per character; one that no model fits is rejected.
+
+All counts stay in a Spark table.  What the probability of an n-gram needs, but for the
+counts of single characters, are n-grams with the same character before the last.  So the
+table is cut by that character into parts that tasks can hold, texts are scored with one
+part after the other, and the sums are the same as with the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
 
 #: Characters of an n-gram (a 64-bit number holds four).
 ORDER = 4
-#: N-grams that the models hold together, the most frequent first. It bounds what tasks
-#: receive; an n-gram beyond it gets its probability from the shorter ones.
-MOST_GRAMS = 1_000_000
+#: N-grams after which a new part of the table begins; all parts are used.
+PART_GRAMS = 1_000_000
 #: Labelled texts that the limits of rejection are fitted on, at most.
 LIMIT_ROWS = 1_000
 #: Characters of each of these texts; texts to identify are always read whole.
 FIT_CHARACTERS = 500
+#: N-grams of a text that the limits of rejection are fitted on, at least.
+LIMIT_GRAMS = 100
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _UNIT = np.uint64(16)
@@ -35,6 +44,11 @@ _LETTER = np.fromiter((chr(k).isalpha() for k in range(1 << 16)), bool, 1 << 16)
 _COUNTED, _SCORED = 4_000_000, 400_000
 
 
+def _before_last() -> Column:
+    """The character before the last of ``gram``."""
+    return F.shiftright("gram", 16).bitwiseAND(F.lit(0xFFFF))
+
+
 def packed_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of texts, one after the other, and where each text ends.
 
@@ -97,9 +111,11 @@ def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 class KneserNey:
     """An interpolated Kneser-Ney model over packed n-grams, in sorted arrays per order."""
 
-    def __init__(self, grams: np.ndarray, times: np.ndarray):
+    def __init__(self, grams: np.ndarray, times: np.ndarray, letters: tuple[np.ndarray, np.ndarray]):
         self.orders = []
         for k in range(ORDER, 0, -1):
+            if k == 1:  # they follow characters of all parts
+                grams, times = letters
             past, group = np.unique(grams >> _UNIT, return_inverse=True)
             total, kinds = np.bincount(group, times), np.bincount(group)
             self.orders.append((grams, (times - np.minimum(times, _DISCOUNT)) / total[group], past, _DISCOUNT * kinds / total))
@@ -111,23 +127,25 @@ class KneserNey:
         if not order or not len(grams):
             return np.full(len(grams), 1 / (1 << 16))
         known, share, past, rest = self.orders[ORDER - order]
+        shorter = self.probability(grams & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+        if not len(known):
+            return shorter
         at, seen = _found(past, grams >> _UNIT)
-        out = np.where(seen, rest[at], 1.0) * self.probability(grams & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+        out = np.where(seen, rest[at], 1.0) * shorter
         at, seen = _found(known, grams)
         return out + np.where(seen, share[at], 0.0)
 
 
-class LanguageModel:
-    """Models of several languages, with the costs of all n-grams they have seen side by side."""
+class ModelPart:
+    """Models of several languages for n-grams with some characters before the last, and the costs of all seen side by side."""
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.langs = sorted(counts)
-        self.models = [KneserNey(*counts[x]) for x in self.langs]
-        self.grams = np.unique(np.concatenate([counts[x][0] for x in self.langs]))
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], letters: list[tuple[np.ndarray, np.ndarray]], start: int, end: int):
+        self.start, self.end = start, end
+        self.models = [KneserNey(*x, y) for x, y in zip(counts, letters)]
+        self.grams = np.unique(np.concatenate([x for x, _ in counts]))
         self.cost = self._costs(self.grams)
         self.slots = np.zeros(1 << 20, np.int32)
         self.slots[self._slot(self.grams)] = np.arange(len(self.grams))
-        self.limits = np.full(len(self.langs), np.inf)
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
@@ -136,11 +154,15 @@ class LanguageModel:
     def _costs(self, grams: np.ndarray) -> np.ndarray:
         return np.column_stack([-np.log(m.probability(grams)) for m in self.models]).astype(np.float32)
 
-    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per character (texts x languages) and number of n-grams of each text."""
-        total, n = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
+    def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Summed costs (texts x languages) and number of the n-grams of each text that belong to this part."""
+        total, n = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
         for first, part in _portions(texts, _SCORED):
             grams, ends = packed_grams(part)
+            before = grams >> _UNIT & np.uint64(0xFFFF)
+            mine = (before >= self.start) & (before < self.end)
+            if not mine.all():
+                grams, ends = grams[mine], np.concatenate([[0], np.cumsum(mine)])[ends]
             at = self.slots[self._slot(grams)]
             other = np.flatnonzero(self.grams[at] != grams)
             at[other], seen = _found(self.grams, grams[other])
@@ -152,50 +174,107 @@ class LanguageModel:
                 rows = first + np.flatnonzero(filled)
                 total[rows] += np.add.reduceat(cost, starts[filled], dtype=np.float64)
                 n[rows] += (ends - starts)[filled]
-        return total / np.maximum(n, 1)[:, None], n
+        return total, n
+
 
-    def fit_limits(self, texts: list[str], langs: list[str]) -> None:
+class LanguageModel:
+    """Counts of all n-grams in a Spark table (lang, gram, times), read in parts."""
+
+    def __init__(self, counts: DataFrame, letters: dict[str, tuple[np.ndarray, np.ndarray]], starts: list[int]):
+        self.counts, self.letters, self.starts = counts, letters, starts
+        self.langs = sorted(letters)
+        self.limits = np.full(len(self.langs), np.inf)
+        self._held: tuple[int, Broadcast] | None = None
+
+    def part(self, k: int) -> Broadcast:
+        """The part ``k`` for tasks; the driver holds one at a time."""
+        if self._held is None or self._held[0] != k:
+            self._held = None
+            start, end = [*self.starts, 1 << 16][k : k + 2]
+            counts = _by_language(self.counts.where(_before_last().between(start, end - 1)))
+            none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            part = ModelPart([counts.get(x, none) for x in self.langs], [self.letters[x] for x in self.langs], start, end)
+            self._held = k, self.counts.sparkSession.sparkContext.broadcast(part)
+        return self._held[1]
+
+    def costs(self, texts: DataFrame) -> DataFrame:
+        """Add ``costs`` (one for each language) and ``n`` (n-grams) to texts (id, text, lang), in place of the text.
+
+        ``letters`` says whether a text has any.
+        """
+        done = [_scored(texts, self.part(0))]
+        if len(self.starts) == 1:
+            return done[0]
+        done[0] = materialize(done[0])
+        done += [materialize(_scored(texts, self.part(k))) for k in range(1, len(self.starts))]
+        # Rows with the same id and text have the same costs; each part has all of them.
+        sums = [F.sum(F.col("costs")[k]) for k in range(len(self.langs))]
+        copies = F.count("*") / len(done)
+        rows = reduce(DataFrame.union, done).groupBy("id", "mark", "lang", "letters").agg(
+            F.array(*[x / copies for x in sums]).alias("costs"), (F.sum("n") / copies).cast("long").alias("n"), copies.cast("int").alias("copies")
+        )
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*done[0].columns)
+
+    def fit_limits(self, texts: DataFrame) -> None:
         """Reject what a model fits no better than half-way between its own texts and those of other languages."""
-        entropy, n = self.entropies(texts)
+        means = [F.sum(F.col("costs")[k] / F.col("n")) for k in range(len(self.langs))]
+        rows = self.costs(texts).where(F.col("n") >= LIMIT_GRAMS).groupBy("lang").agg(F.count("*").alias("rows"), F.array(*means).alias("sums")).collect()
         for k, lang in enumerate(self.langs):
-            own = (np.array(langs) == lang) & (n >= 100)
-            others = (np.array(langs) != lang) & (n >= 100)
-            if own.any():
-                mean = entropy[own, k].mean()
-                self.limits[k] = (mean + (entropy[others, k].mean() if others.any() else 2 * mean)) / 2
-
-    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score and rejection of each text."""
-        entropy, n = self.entropies([x or "" for x in texts])
-        best = entropy.argmin(axis=1)
-        lowest = entropy.min(axis=1)
-        score = 1 / np.exp(-np.minimum(50, n)[:, None] * np.minimum(10, entropy - lowest[:, None])).sum(axis=1)
-        # The mean of a few characters is uncertain, so short texts have a wider limit.
-        rejected = lowest > self.limits[best] + 6 / np.sqrt(np.maximum(n, 1))
-        letters = np.array([bool(x) and any(map(str.isalpha, x)) for x in texts], bool)
-        langs = [self.langs[k] if ok else UNKNOWN for k, ok in zip(best, letters)]
-        return langs, np.where(letters, score, 0.0), rejected | ~letters
+            own = [(r["sums"][k], r["rows"]) for r in rows if r["lang"] == lang]
+            others = [(r["sums"][k], r["rows"]) for r in rows if r["lang"] != lang]
+            if own:
+                mean = own[0][0] / own[0][1]
+                self.limits[k] = (mean + (sum(x for x, _ in others) / sum(n for _, n in others) if others else 2 * mean)) / 2
+
+
+def _by_language(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Sorted n-grams of each language, and their counts."""
+    out = {}
+    for lang, part in counts.select("lang", "gram", "times").toPandas().groupby("lang"):
+        grams = part["gram"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(grams)
+        out[lang] = grams[order], part["times"].to_numpy(np.int64)[order]
+    return out
+
+
+def _scored(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column(1).to_pylist()
+            costs, n = shared.value.costs([x or "" for x in held])
+            letters = [bool(x) and any(map(str.isalpha, x)) for x in held]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), batch.column(3), pa.array(letters, pa.bool_()), pa.array(list(costs), pa.list_(pa.float64())), pa.array(n)],
+                ["id", "lang", "mark", "letters", "costs", "n"],
+            )
+
+    rows = texts.select("id", "text", "lang", F.xxhash64("text").alias("mark"))
+    return rows.mapInArrow(run, "id long, lang string, mark long, letters boolean, costs array<double>, n long")
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Models of all languages of ``labelled`` (text, lang); rows with a null in either are ignored.
 
-    All rows are counted.  Returns None when no text has an n-gram.
+    All rows are counted.  Returns None
+    when no text has an n-gram.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
     counts = rows.mapInArrow(_count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-    found = counts.orderBy(F.desc("times"), "lang", "gram").limit(MOST_GRAMS).toPandas()
-    if not len(found):
+    counts = materialize(counts)
+    pairs = counts.select("lang", F.col("gram").bitwiseAND(F.lit((1 << 32) - 1)).alias("gram")).distinct()
+    letters = _by_language(pairs.groupBy("lang", F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")).agg(F.count("*").alias("times")))
+    if not letters:
         return None
-    by_lang = {}
-    for lang, part in found.groupby("lang"):
-        grams = part["gram"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(grams)
-        by_lang[lang] = (grams[order], part["times"].to_numpy(np.int64)[order])
-    model = LanguageModel(by_lang)
-    some = rows.select(F.substring("text", 1, FIT_CHARACTERS).alias("text"), "lang").orderBy(F.xxhash64("text"), "lang").limit(LIMIT_ROWS).toPandas()
-    model.fit_limits(some["text"].tolist(), some["lang"].tolist())
+    starts, held = [0], 0
+    for before, n in sorted(map(tuple, counts.groupBy(_before_last().alias("before")).count().collect())):
+        if held and held + n > PART_GRAMS:
+            starts.append(before)
+            held = 0
+        held += n
+    model = LanguageModel(counts, letters, starts)
+    some = rows.select(F.lit(None).cast("long").alias("id"), F.substring("text", 1, FIT_CHARACTERS).alias("text"), "lang")
+    model.fit_limits(some.orderBy(F.xxhash64("text"), "lang").limit(LIMIT_ROWS))
     return model
 
 
@@ -208,21 +287,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     a model.  ``rejected`` also marks texts that fit no language.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"), F.lit(None).cast("string").alias("lang"))
+    if model is None:
+        return rows.select(F.col("id").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    langs, limits = model.langs, model.limits
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            if shared.value is None:
-                langs, score, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-            else:
-                langs, score, rejected = shared.value.identify(texts)
+            n, letters = batch.column(3).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            entropy = batch.column(2).flatten().to_numpy().reshape(len(n), len(langs)) / np.maximum(n, 1)[:, None]
+            best, lowest = entropy.argmin(axis=1), entropy.min(axis=1)
+            score = 1 / np.exp(-np.minimum(50, n)[:, None] * np.minimum(10, entropy - lowest[:, None])).sum(axis=1)
+            # The mean of a few characters is uncertain, so short texts have a wider limit.
+            rejected = lowest > limits[best] + 6 / np.sqrt(np.maximum(n, 1))
+            found = [langs[k] if ok else UNKNOWN for k, ok in zip(best, letters)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(score, pa.float64()), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"]
+                [batch.column(0), pa.array(found, pa.string()), pa.array(np.where(letters, score, 0.0)), pa.array(rejected | ~letters)],
+                ["doc_id", "lang_pred", "score", "rejected"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
+    return model.costs(rows).select("id", "letters", "costs", "n").mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
