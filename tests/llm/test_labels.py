@@ -53,6 +53,16 @@ def test_rare_language_in_a_table_of_many_parts(spark, monkeypatch):
     assert {r.lang_pred for r in found.where("doc_id >= 200").collect()} == {"yy"}
 
 
+def test_limits_rest_on_whole_texts_of_every_language(spark):
+    rng = random.Random(3)
+    rows = [("the same opening " * 40 + _text(rng, "the ing and ion st er", 300), "xx") for _ in range(1100)]
+    rows += [(_text(rng, "que ción los ado ñ es", 60), "yy")]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert np.isfinite(model.limits).all()
+    texts = [(k, _text(rng, "the ing and ion st er", 300)) for k in range(20)]
+    assert not identify_languages(spark.createDataFrame(texts, "doc_id long, text string"), model).where("rejected").count()
+
+
 def test_grams_of_texts_do_not_mix():
     alone = [packed_grams([x])[0].tolist() for x in ("Ab c!?d", "", "xyz")]
     grams, ends = packed_grams(["Ab c!?d", "", "xyz"])

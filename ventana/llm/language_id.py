@@ -30,10 +30,6 @@ from ventana.sources.tables import read_table
 ORDER = 4
 #: N-grams after which a new part of the table begins; all parts are used.
 PART_GRAMS = 1_000_000
-#: Labelled texts that the limits of rejection are fitted on, at most.
-LIMIT_ROWS = 1_000
-#: Characters of each of these texts; texts to identify are always read whole.
-FIT_CHARACTERS = 500
 #: N-grams of a text that the limits of rejection are fitted on, at least.
 LIMIT_GRAMS = 100
 UNKNOWN = "und"
@@ -255,7 +251,7 @@ def _scored(texts: DataFrame, shared: Broadcast) -> DataFrame:
 def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Models of all languages of ``labelled`` (text, lang); rows with a null in either are ignored.
 
-    All rows are counted.  Returns None
+    All rows are counted, and all are scored for the limits of rejection.  Returns None
     when no text has an n-gram.
     """
     ship_package(labelled.sparkSession)
@@ -273,8 +269,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
             held = 0
         held += n
     model = LanguageModel(counts, letters, starts)
-    some = rows.select(F.lit(None).cast("long").alias("id"), F.substring("text", 1, FIT_CHARACTERS).alias("text"), "lang")
-    model.fit_limits(some.orderBy(F.xxhash64("text"), "lang").limit(LIMIT_ROWS))
+    model.fit_limits(rows.select(F.lit(None).cast("long").alias("id"), "text", "lang"))
     return model
 
 
