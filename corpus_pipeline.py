@@ -45,9 +45,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Whole documents, as often as the mix takes them: a source above its weight loses some, others repeat."""
+    """Whole documents, as often as the mix takes them: a source above its weight loses some, others repeat.
+
+    A document taken in part is kept with that chance (by a hash of its id), so that long
+    documents keep their share.
+    """
     mix = mix_sources(docs).where("size > 0")
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
     mix = mix.select(F.col("doc_id").alias("__doc_id"), copies.alias("__copies")).where("__copies > 0").dropDuplicates(["__doc_id"])
     return _joined(docs, mix).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)
 

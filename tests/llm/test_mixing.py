@@ -8,6 +8,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from ventana.llm import mixing
 from ventana.llm.mixing import mix_sources, sainte_lague
 
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -64,5 +66,13 @@ def test_quotas_follow_highest_quotients(spark):
     assert [got[k] for k in range(len(votes))] == want
 
 
+def test_long_documents_keep_their_share(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1_000)
+    docs = spark.range(1400).selectExpr("id doc_id", "repeat('w ', 950) text", "CASE WHEN id < 600 THEN 'a' WHEN id < 1000 THEN 'b' ELSE 'c' END source")
+    got = {r.source: r["count"] for r in corpus_pipeline.mixed_sources(spark, docs, "").groupBy("source").count().collect()}
+    want = {"a": 1400 / 6, "b": 1400 / 3, "c": 1400 / 2}
+    assert all(abs(got[s] - want[s]) < 0.1 * want[s] for s in want), got
+
+
 def test_no_documents(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
