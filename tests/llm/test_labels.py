@@ -8,7 +8,7 @@ import numpy as np
 
 from ventana.llm import language_id
 from ventana.llm.language_id import fit_language_model, identify_languages, packed_grams
-from ventana.llm.toxicity import BlockMaxIndex, fit_toxicity, monotone, score_toxicity
+from ventana.llm.toxicity import BlockMaxIndex, ToxicityModel, fit_toxicity, monotone, score_toxicity
 
 ODD = [None, "", " \n", "123 !?", "a", "Ж", "𐐷", "x\0y", "word " * 100_000]
 
@@ -108,6 +108,12 @@ def test_toxicity(spark):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_all_examples_calibrate_scores():
+    examples, labels = [{0: 1}] * 2_100 + [{1: 1}] * 100, [0] * 2_100 + [1] * 100
+    model = ToxicityModel({"mild": 0, "grumpf": 1}, np.ones(2), examples, labels, 0.05)
+    assert model.score({0: 1})[0] < 0.1 and model.score({1: 1})[0] > 0.9
+
+
 def test_steps_never_fall():
     x, y = monotone(np.array([3.0, 1.0, 2.0, 4.0]), np.array([0.0, 0.0, 1.0, 1.0]))
     assert (np.diff(x) > 0).all() and (np.diff(y) >= 0).all()

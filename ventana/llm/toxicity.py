@@ -86,8 +86,10 @@ class ToxicityModel:
         self.vocabulary, self.base = vocabulary, base
         self.index = BlockMaxIndex(weights, examples, labels)
         self.steps: tuple[np.ndarray, np.ndarray] | None = None
-        votes = [self._vote(x, y) for x, y in zip(examples[:2_000], labels)]
-        self.steps = monotone(np.array(votes), np.array(labels[: len(votes)], float)) if votes else None
+        # Examples with the same terms and label have the same vote.
+        keys = [(y, *sorted(x.items())) for x, y in zip(examples, labels)]
+        votes = {key: self._vote(x, y) for key, (x, y) in dict(zip(keys, zip(examples, labels))).items()}
+        self.steps = monotone(np.array([votes[x] for x in keys]), np.array(labels, float)) if votes else None
 
     def _vote(self, counts: dict[int, int], own: int | None = None) -> float:
         """The share of label 1 by votes; ``own`` is the label of an example that must not vote for itself."""
