@@ -56,7 +56,7 @@ def test_rare_language_in_a_table_of_many_parts(spark, monkeypatch):
 def test_limits_rest_on_whole_texts_of_every_language(spark):
     rng = random.Random(3)
     rows = [("the same opening " * 40 + _text(rng, "the ing and ion st er", 300), "xx") for _ in range(1100)]
-    rows += [(_text(rng, "que ción los ado ñ es", 60), "yy")]
+    rows += [(_text(rng, "que ción los ado ñ es", 60), f"y{k}") for k in range(20)]
     model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
     assert np.isfinite(model.limits).all()
     texts = [(k, _text(rng, "the ing and ion st er", 300)) for k in range(20)]
