@@ -85,6 +85,8 @@ def build_manifest(rows: DataFrame) -> Manifest:
     nodes = links if above is None else above if links is None else links.union(above)
     if nodes is None:
         nodes = bottom.select("node", F.col("node").alias("parent"), F.col("digest").alias("before"), F.col("digest").alias("after")).limit(0)
+    # Every step of a climb shuffles the nodes; one set of partitions serves all levels.
+    nodes = nodes.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return Manifest(
         leaves, nodes, roots.select("start", F.col("digest").alias("subroot")), found and found["node"], found and bytes(found["digest"])
     )
@@ -96,7 +98,10 @@ def _node(at: Column, level: int, base: int = 0) -> Column:
 
 
 def _levels(nodes: DataFrame, base: int) -> tuple[DataFrame | None, DataFrame]:
-    """Node rows of all levels over ``nodes`` (node, start, at, size, digest), and the last node of each start."""
+    """Node rows of all levels over ``nodes`` (node, start, at, size, digest), and the last node of each start.
+
+    Leaves have none: a climb begins with whole runs of leaves, which hold their own siblings.
+    """
     largest = nodes.agg(F.max("size")).first()[0] or 0
     links, roots, level = None, nodes.where("size = 1"), 0
     while largest > 1:
@@ -104,9 +109,10 @@ def _levels(nodes: DataFrame, base: int) -> tuple[DataFrame | None, DataFrame]:
         runs = nodes.where("size > 1").groupBy("start", F.floor(F.col("at") / FAN_OUT).alias("up"), "size")
         runs = runs.agg(F.sort_array(F.collect_list(F.struct("at", "node", "digest"))).alias("below"))
         runs = materialize(runs.withColumn("all", _joined("below")).withColumn("parent", _node(F.col("up"), level, base)))
-        below = runs.select("parent", "all", F.posexplode("below").alias("k", "one"))
-        link = below.select(F.col("one.node").alias("node"), "parent", *_siblings("all", "k"))
-        links = link if links is None else links.union(link)
+        if base or level > 1:
+            below = runs.select("parent", "all", F.posexplode("below").alias("k", "one"))
+            link = below.select(F.col("one.node").alias("node"), "parent", *_siblings("all", "k"))
+            links = link if links is None else links.union(link)
         size = F.ceil(F.col("size") / FAN_OUT)
         digest = F.unhex(F.sha2(F.lower(F.hex("all")), 256))
         nodes = runs.select(F.col("parent").alias("node"), "start", F.col("up").alias("at"), size.alias("size"), digest.alias("digest"))
