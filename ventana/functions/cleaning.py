@@ -91,14 +91,20 @@ DATE_LAYOUTS = [
 ]
 
 
-def parse_date(col: Column | str, fallback: Column | None = None) -> Column:
+def parse_date(col: Column | str, fallback: Column | None = None, layouts: list[str] = DATE_LAYOUTS) -> Column:
     """Lenient timestamp parse of a date text; unreadable texts give ``fallback``."""
     t = strip_whitespace(col)
-    tries = [F.try_to_timestamp(t, F.lit(fmt)).cast(T.TimestampNTZType()) for fmt in DATE_LAYOUTS]
+    tries = [F.try_to_timestamp(t, F.lit(fmt)).cast(T.TimestampNTZType()) for fmt in layouts]
     parsed = F.coalesce(*tries)
     return parsed if fallback is None else F.coalesce(parsed, fallback)
 
 
+def sale_day(col: Column | str = "fecha") -> Column:
+    """Day of a sale-date text, as people here write it: a/b/yyyy is day-first unless b is over 12."""
+    iso, slashed, month_first, day_first = DATE_LAYOUTS
+    return F.to_date(parse_date(col, layouts=[iso, slashed, day_first, month_first]))
+
+
 def month_key_lenient(col: Column | str, fallback: str | None = "2024-01") -> Column:
     """Month 'YYYY-MM' of a sale-date text, first matching rule wins.
 

@@ -89,3 +89,10 @@ def distinct_estimate(col: Column | str, lg_config_k: int = 12) -> Column:
     c = _c(col)
     keyed = F.concat(F.lit("v"), c.cast("string"))
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k)), F.lit(0)).cast("double")
+
+
+def row_digest(*columns: Column | str) -> Column:
+    """SHA-256 of values written as ``bytes:value``, null as ``-``, so that no two rows read the same."""
+    texts = [_c(x).cast("string") for x in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), x), F.lit("-")) for x in texts]
+    return F.unhex(F.sha2(F.concat(*parts), 256))

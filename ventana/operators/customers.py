@@ -184,10 +184,9 @@ def customer_ranking_full(df: DataFrame) -> DataFrame:
     )
 
 
-def customer_type_sales(df: DataFrame, limit: int = 10) -> DataFrame:
-    """Sales by customer type (tipo_de_cliente): distinct customers, lines and
-    credit-free sales; types with no positive sales are left out."""
-    g = (
+def _type_sales(df: DataFrame) -> DataFrame:
+    """Every customer type with positive sales: distinct customers, lines and credit-free sales."""
+    return (
         df.filter(not_blank("cliente"))
         .groupBy("tipo_de_cliente")
         .agg(
@@ -198,8 +197,13 @@ def customer_type_sales(df: DataFrame, limit: int = 10) -> DataFrame:
         .filter(F.col("_s") > 0)
         .withColumn("total_ventas", round_double("_s", 2))
     )
+
+
+def customer_type_sales(df: DataFrame, limit: int = 10) -> DataFrame:
+    """Sales by customer type (tipo_de_cliente): distinct customers, lines and
+    credit-free sales; types with no positive sales are left out."""
     order = [F.col("total_ventas").desc()] + _asc("tipo_de_cliente")
-    top = top_k(g, order, limit, rank_col="_rank")
+    top = top_k(_type_sales(df), order, limit, rank_col="_rank")
     return top.orderBy("_rank").select(
         F.coalesce("tipo_de_cliente", F.lit(SIN_TIPO)).alias("tipo_cliente"),
         "num_clientes",
@@ -208,6 +212,35 @@ def customer_type_sales(df: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def customer_type_sales_top(df: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` customer types with the highest sales and one 'Otros' row for the rest.
+
+    'Otros' is what the totals of all types leave after the first ``n``, so a customer of
+    several folded types counts once for each.
+    """
+    types = materialize(_type_sales(df).withColumn("_s", F.round("_s", 2)))
+    measures = ["num_clientes", "num_transacciones", "_s"]
+    order = [F.col("total_ventas").desc()] + _asc("tipo_de_cliente")
+    top = materialize(top_k(types, order, n, rank_col="rank"))
+    totals = types.agg(F.count("*").alias("_types"), *[F.sum(c).alias(f"_all_{c}") for c in measures])
+    shown = top.agg(*[F.sum(c).alias(f"_top_{c}") for c in measures])
+    rest = attach_scalars(totals, shown).where(F.col("_types") > n)
+    rest = rest.select(
+        F.lit(n + 1).alias("rank"), F.lit("Otros").alias("tipo_cliente"),
+        *[(F.col(f"_all_{c}") - F.col(f"_top_{c}")).alias(c) for c in measures],
+        F.lit(True).alias("is_others"), (F.col("_types") - n).cast("int").alias("otros_count"),
+    )
+    first = top.select(
+        "rank", F.coalesce("tipo_de_cliente", F.lit(SIN_TIPO)).alias("tipo_cliente"), *measures,
+        F.lit(False).alias("is_others"), F.lit(0).alias("otros_count"),
+    )
+    rows = attach_scalars(first.union(rest), totals.select("_all__s"))
+    return rows.orderBy("rank").select(
+        "rank", "tipo_cliente", "num_clientes", "num_transacciones", F.col("_s").cast("double").alias("total_ventas"),
+        div_half_up(F.col("_s") * 100, "_all__s", 1).alias("porcentaje"), "is_others", "otros_count",
+    )
+
+
 def most_profitable_customers(df: DataFrame, limit: int = 15) -> DataFrame:
     """Customers with sales, margin and profitability percentage.  Ordered by sales, not
     by profitability, as the dashboard has always shown them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventana.functions.cleaning import parse_date
@@ -174,3 +174,22 @@ def credit_note_summary(df: DataFrame) -> DataFrame:
         round_double("_s", 2).alias("ventas_brutas"),
         div_half_up(F.col("_rev") * 100, "_s", 2).alias("porcentaje_revertido"),
     ).orderBy(F.col("monto_revertido").desc(), F.col("cliente").asc())
+
+
+def rep_customer_overlap(df: DataFrame) -> DataFrame:
+    """Customers served by several sales reps, with each rep's lines and share of the sales.
+
+    Sales count credit notes as zero.  A customer's lines that name no rep belong to the total
+    but to no share.
+    """
+    lines = df.where(not_blank("cliente")).groupBy("cliente", rep_key().alias("comercial"))
+    reps = lines.agg(F.count("*").alias("lineas"), F.sum(pos("venta")).alias("_s"))
+    customer = Window.partitionBy("cliente")
+    reps = reps.select(
+        "*", F.count("comercial").over(customer).cast("int").alias("num_comerciales"), F.sum("_s").over(customer).cast("double").alias("_all")
+    )
+    sales = F.col("_s").cast("double")
+    return reps.where("comercial IS NOT NULL AND num_comerciales > 1").select(
+        "cliente", "comercial", "num_comerciales", "lineas", sales.alias("ventas"),
+        F.when(F.col("_all") > 0, 100 * sales / F.col("_all")).otherwise(F.lit(0.0)).alias("participacion"),
+    )

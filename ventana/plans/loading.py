@@ -1,84 +1,80 @@
-"""The upload job: apply uploaded CSV files to the versioned ledger.
+"""Jobs that change the ledger: loading uploaded files, repair, clearing and schema changes.
 
 Files are applied in (uploaded_at, file_id) order.  A file is loaded only when its
 name ends in ``.csv`` and it has at least one good row; a replace file makes the
 ledger its own rows alone, an append file adds its rows.  New ids continue from the
-largest id ever used and are never reused after a replace.  The result is written
-as a new store version, committed atomically together with the list of applied
-files, so a rerun after a stop applies every file exactly once.
+largest id ever used and are never reused after a replace.
+
+Every job changes a ``LedgerStore`` by one atomic commit, so a job that stops half-way leaves
+the ledger as it was.  Jobs that get the same store work on the same ledger.  Without one, each
+works on a copy of its own that starts from the folder's ``invoice_ledger`` as it stands: when
+that table changes, so does the start.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ventana.operators import ingest
 from ventana.operators.ingest import accepted_name, conform_with_reasons, load_report
-from ventana.operators.ranking import attach_scalars, rank_rows
-from ventana.operators.storage import evolve_schema
-from ventana.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ventana.operators.storage import evolve_schema, fill_load_columns, repeated_lines
 from ventana.session import session_state_dir, state_dir
+from ventana.sources.fs import content_key
 from ventana.sources.ledger_store import LedgerStore
-from ventana.sources.tables import read_ledger, read_table, read_uploads
-
-
-def ledger_store(spark: SparkSession, tables_dir: str) -> LedgerStore:
-    """The store that holds the loaded ledger of a table folder."""
-    return LedgerStore(spark, state_dir(spark, "ledger_store", tables_dir))
-
-
-def apply_uploads(store: LedgerStore, start: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Apply the not-yet-applied files of ``uploads`` on top of the store's current
-    ledger (or ``start`` when the store is empty) and commit a new version."""
-    spark = store.spark
-    latest = store.latest()
-    current = store.read() if latest is not None else start
-    if latest is not None:
-        next_base = latest.next_id
-    else:
-        next_base = int(start.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-
-    pending = uploads.join(store.applied_files(), on="file_id", how="left_anti")
-    typed = conform_with_reasons(pending)
-    good = typed.filter(F.col("reject_reason").isNull())
-    good_per_file = good.groupBy("file_id").agg(F.count(F.lit(1)).alias("_good"))
-    files = (
-        pending.select("file_id", "uploaded_at", "replace_data", accepted_name("file_name").alias("_ok"))
-        .join(good_per_file, "file_id", "left")
-        .filter(F.col("_ok") & (F.coalesce("_good", F.lit(0)) > 0))
-        .select("file_id", F.col("uploaded_at").alias("_up"), "replace_data")
-    )
-    if pending.isEmpty():
-        if latest is None:
-            store.commit(current, store.applied_files(), next_base)
+from ventana.sources.tables import read_table, read_uploads, table_path
+
+
+def ledger_store(spark: SparkSession, tables_dir: str, job: str = "ledger_store", session_only: bool = False) -> LedgerStore:
+    """The store in which ``job`` keeps the ledger of a table folder, begun from its ``invoice_ledger``."""
+    table = table_path(tables_dir, "invoice_ledger")
+    folder = (session_state_dir if session_only else state_dir)(spark, job, tables_dir)
+    store = LedgerStore(spark, f"{folder}/{content_key(spark, table)}")
+    store.start_from(table)
+    return store
+
+
+def apply_uploads(store: LedgerStore, start: DataFrame | None, uploads: DataFrame) -> DataFrame:
+    """Load the files of ``uploads`` that the store does not know yet and return its ledger.
+
+    An empty store begins with ``start``.  Each file is parsed once; only its own rows are
+    written.
+    """
+    if store.latest() is None:
+        store.rewrite(start)
+    pending = uploads.join(store.applied_files(), "file_id", "left_anti")
+    if pending.select("file_id").isEmpty():
         return store.read()
-    new_rows = good.join(files, "file_id", "inner")
-
-    # Global load order over all new rows: (upload time, file id, row number).
-    ranked = rank_rows(
-        new_rows, [F.col("_up").asc(), F.col("file_id").asc(), F.col("row_no").asc()], rank_col="_seq"
-    )
-    ranked = ranked.withColumn("id", F.col("_seq") + F.lit(next_base))
-    # The last loaded replace file (one-row aggregate; null when there is none).
-    marker = files.filter("replace_data").agg(F.max(F.struct("_up", "file_id")).alias("_last_replace"))
-    key = F.struct("_up", "file_id")
-    kept_new = attach_scalars(ranked, marker).filter(
-        F.col("_last_replace").isNull() | (key >= F.col("_last_replace"))
-    )
-    kept_old = attach_scalars(current, marker).filter(F.col("_last_replace").isNull())
-    final = kept_old.select(*LEDGER_COLUMNS).unionByName(kept_new.select(*LEDGER_COLUMNS))
-    added = ranked.agg(F.coalesce(F.max("_seq"), F.lit(0))).first()[0]
-    rejects = typed.filter(F.col("reject_reason").isNotNull()).select("file_id", "row_no", "reject_reason")
-    applied = pending.select("file_id").unionByName(store.applied_files())
-    store.commit(final, applied, next_base + int(added), rejects)
+    folder = store.new_folder()
+    good = F.col("reject_reason").isNull().cast("long")
+    typed = conform_with_reasons(pending).withColumn("seq", F.sum(good).over(Window.partitionBy("file_id").orderBy("row_no")))
+    typed.write.parquet(f"{folder}/rows")
+    counts = store.spark.read.parquet(f"{folder}/rows").groupBy("file_id").agg(F.count_if(F.col("reject_reason").isNull()).alias("n"))
+    files = pending.select("file_id", F.col("uploaded_at").cast("timestamp_ntz"), "replace_data", accepted_name("file_name").alias("ok"))
+    files = files.join(counts, "file_id", "left")
+    loaded = F.when(F.col("ok"), F.coalesce("n", F.lit(0))).otherwise(0).cast("long").alias("n")
+    files.select("file_id", "uploaded_at", "replace_data", loaded).write.parquet(f"{folder}/files")
+    store.add_load(folder)
     return store.read()
 
 
-def load_uploaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_uploaded_files(spark: SparkSession, tables_dir: str, store: LedgerStore | None = None) -> DataFrame:
     """Run the upload job for a table folder and return the final ledger."""
-    store = ledger_store(spark, tables_dir)
-    return apply_uploads(store, read_ledger(spark, tables_dir), read_uploads(spark, tables_dir)).orderBy("id")
+    return apply_uploads(store or ledger_store(spark, tables_dir), None, read_uploads(spark, tables_dir))
+
+
+def repair_ledger(spark: SparkSession, tables_dir: str, store: LedgerStore | None = None) -> DataFrame:
+    """Take out lines that were loaded again and fill the load-time columns that old lines lack.
+
+    The lines taken out are listed with the id of the line kept in ``removed`` beside the new
+    ledger.  Running the job again changes nothing.
+    """
+    store = store or ledger_store(spark, tables_dir, "repaired_ledger")
+    ledger, folder = store.read(), store.new_folder()
+    repeated_lines(ledger).write.parquet(f"{folder}/removed")
+    removed = spark.read.parquet(f"{folder}/removed").select("id")
+    store.rewrite(fill_load_columns(ledger.join(removed, "id", "left_anti")), folder)
+    return store.read()
 
 
 def conform_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,33 +97,26 @@ def seller_column_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.seller_column_values(read_uploads(spark, tables_dir))
 
 
-def clear_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Empty the loaded ledger (keeping its schema) and report how many rows it held.
+def clear_ledger(spark: SparkSession, tables_dir: str, store: LedgerStore | None = None) -> DataFrame:
+    """Empty the ledger, keeping its schema, and report how many rows it held.
 
-    The ledger cleared is this application's copy of the folder's ``invoice_ledger``:
-    the first call reports its rows, and calling it again in the same application
-    reports 0.
+    Without a ``store``, the copy that is emptied lasts as long as the application: the first
+    call reports the rows of ``invoice_ledger`` and the next one 0.
     """
-    store = LedgerStore(spark, session_state_dir(spark, "cleared_ledger", tables_dir))
-    if store.latest() is None:
-        # Nothing to copy: count the folder's ledger and commit an empty first version.
-        ledger = read_ledger(spark, tables_dir)
-        removed = ledger.count()
-        next_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        store.commit(spark.createDataFrame([], LEDGER_SCHEMA), spark.createDataFrame([], "file_id bigint"), next_id)
-    else:
-        removed = store.clear()
-    return spark.createDataFrame([(int(removed),)], "deleted_count bigint")
+    store = store or ledger_store(spark, tables_dir, "cleared_ledger", session_only=True)
+    removed = store.read().count()
+    if removed:
+        store.rewrite(None)
+    return spark.createDataFrame([(removed,)], "deleted_count bigint")
 
 
-def evolve_ledger_schema(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    """Bring the stored ledger up to the current schema and rewrite it as a new version.
+def evolve_ledger_schema(spark: SparkSession, tables_dir: str, now=None, store: LedgerStore | None = None) -> DataFrame:
+    """Rewrite the ledger under the current schema; extra columns of the stored table are kept.
 
     ``now`` (default: the run time) fills a missing ``uploaded_at``; see
     ``ventana.operators.storage.evolve_schema``.
     """
-    raw = read_table(spark, tables_dir, "invoice_ledger")
-    evolved = evolve_schema(raw, now)
-    target = f"{state_dir(spark, 'evolved_ledger', tables_dir)}"
-    evolved.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    ledger = store.read() if store else read_table(spark, tables_dir, "invoice_ledger")
+    store = store or ledger_store(spark, tables_dir, "evolved_ledger")
+    commit = store.rewrite(evolve_schema(ledger, now))
+    return spark.read.parquet(*commit.base)

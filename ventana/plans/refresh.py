@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ventana.operators import customers, lookup, products, profiling, recommend, summary
 from ventana.plans.loading import apply_uploads, ledger_store
-from ventana.session import state_dir
-from ventana.sources.tables import read_ledger, read_uploads
+from ventana.sources.tables import read_uploads
 
 # Report name -> operator over the ledger.
 DASHBOARD_REPORTS = {
@@ -71,10 +70,10 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, parallel_job
     row count and where it was written.
     """
     store = ledger_store(spark, tables_dir)
-    apply_uploads(store, read_ledger(spark, tables_dir), read_uploads(spark, tables_dir))
+    apply_uploads(store, None, read_uploads(spark, tables_dir))
     version = store.latest().version
     ledger = store.read(version)
-    out_root = f"{state_dir(spark, 'dashboard_reports', tables_dir)}/v{version}"
+    out_root = f"{store.root}/reports/v{version}"
 
     def publish(item):
         name, report = item

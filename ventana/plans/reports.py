@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ventana.operators import customers, lookup, products, profiling, summary
+from ventana.operators import baskets, customers, identity, lookup, products, profiling, retention, summary
 from ventana.sources.tables import read_ledger
 
 
@@ -207,3 +207,31 @@ def customer_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.supplier_margin(read_ledger(spark, tables_dir))
+
+
+def rep_customer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summary.rep_customer_overlap(read_ledger(spark, tables_dir))
+
+
+def customer_type_sales_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_type_sales_top(read_ledger(spark, tables_dir))
+
+
+def customer_churn_risk_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.churn_risk_by_invoice(read_ledger(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.cohort_retention(read_ledger(spark, tables_dir))
+
+
+def customer_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_map(read_ledger(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(read_ledger(spark, tables_dir))
+
+
+def cross_sell_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.cross_sell_gaps(read_ledger(spark, tables_dir))

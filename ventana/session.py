@@ -61,7 +61,7 @@ def dataset_key(tables_dir: str) -> str:
 
 
 #: Format of the stored state.  Raise it when a change makes older state unreadable or wrong.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 def state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:

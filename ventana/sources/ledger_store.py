@@ -1,105 +1,131 @@
-"""A versioned Parquet ledger with atomic commits.
+"""A ledger as a list of data folders, with atomic commits.
 
-Layout under the store root::
+A version names the folders that make up the ledger; nothing written before is changed::
 
-    versions/v<N>/data/        the whole ledger of version N (Parquet)
-    versions/v<N>/applied/     ids of the upload files applied up to version N
-    versions/v<N>/rejects/     rows rejected while making version N
-    commits/v<N>/              one-row commit record (next free id), written last
+    data/<name>/ledger/     a whole ledger, where a job rewrote it
+    data/<name>/rows/       parsed rows of the upload files of one load, rejects included
+    data/<name>/files/      these files, with the number of rows that each adds
+    commits/v<N>            the commit record (JSON), renamed into place last
 
-A version becomes visible only when its commit record is written, so a job that
-stops half-way leaves the previous version as the current one.  Readers always
-take the highest committed version.
+Loading files adds one folder and leaves the others alone.  Loaded rows are stored without
+ids: an id follows from the place of its file among all loaded ones, in upload order, so a
+file that arrives late takes its proper place without a rewrite.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ventana.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
+from ventana.operators.ranking import rank_with_running_sums
+from ventana.schema import LEDGER_COLUMNS, LEDGER_FIELDS, LEDGER_SCHEMA
+from ventana.sources.fs import list_names, read_text, write_once
 from ventana.sources.tables import conform_ledger
 
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("next_id", T.LongType())]
+FILES_SCHEMA = "file_id bigint, uploaded_at timestamp_ntz, replace_data boolean, n bigint"
+ROWS_SCHEMA = "file_id bigint, row_no int, seq bigint, reject_reason string, " + ", ".join(
+    f"`{name}` {kind.simpleString()}" for name, kind in LEDGER_FIELDS if name != "id"
 )
 
 
 @dataclass
 class Commit:
-    version: int
-    next_id: int
+    """``base`` are the folders of a ledger whose largest id so far is ``last_id``, ``loads`` those
+    of the files loaded on top of it, and ``applied`` those of all files ever loaded."""
+
+    version: int = 0
+    base: list[str] = field(default_factory=list)
+    last_id: int = 0
+    loads: list[str] = field(default_factory=list)
+    applied: list[str] = field(default_factory=list)
 
 
 class LedgerStore:
-    """Versioned ledger table under ``root`` (any Hadoop-compatible path)."""
+    """A ledger under ``root``, a path on any Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file-system helpers (Hadoop API, so the store works on any cluster FS) --
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
-
-    def _committed_versions(self) -> list[int]:
-        fs, p = self._fs_path(f"{self.root}/commits")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
-
     def latest(self) -> Commit | None:
-        versions = self._committed_versions()
-        if not versions:
-            return None
-        v = versions[-1]
-        row = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/v{v}").first()
-        return Commit(int(row["version"]), int(row["next_id"]))
+        names = list_names(self.spark, f"{self.root}/commits")
+        versions = [int(x[1:]) for x in names if x[:1] == "v" and x[1:].isdigit()]
+        return self.commit_of(max(versions)) if versions else None
+
+    def commit_of(self, version: int) -> Commit:
+        return Commit(**json.loads(read_text(self.spark, f"{self.root}/commits/v{version}")))
+
+    def _commit(self, commit: Commit) -> Commit:
+        path = f"{self.root}/commits/v{commit.version}"
+        if not write_once(self.spark, path, json.dumps(asdict(commit))):
+            raise RuntimeError(f"another job has committed version {commit.version} of {self.root}")
+        return commit
+
+    def new_folder(self) -> str:
+        """A folder that no version names yet."""
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def start_from(self, table: str) -> None:
+        """Make the Parquet table at ``table`` the first version, where it lies; later calls do nothing."""
+        if self.latest() is None:
+            last = conform_ledger(self.spark.read.parquet(table)).agg(F.max("id")).first()[0]
+            self._commit(Commit(1, [table], last or 0))
+
+    def rewrite(self, ledger: DataFrame | None, folder: str | None = None) -> Commit:
+        """Make ``ledger`` the whole ledger, None an empty one.  Files loaded before stay loaded and
+        no id is given again.  ``folder`` may hold what the job keeps beside the ledger."""
+        last, base = self.latest() or Commit(), []
+        if ledger is not None:
+            base = [f"{folder or self.new_folder()}/ledger"]
+            ledger.write.parquet(base[0])
+        given = self._files(last.loads).agg(F.sum("n")).first()[0] if last.loads else 0
+        largest = conform_ledger(self.spark.read.parquet(*base)).agg(F.max("id")).first()[0] if base and not last.version else 0
+        return self._commit(Commit(last.version + 1, base, max(last.last_id + (given or 0), largest or 0), [], last.applied))
+
+    def add_load(self, folder: str) -> Commit:
+        """Add the files and rows written to ``folder``."""
+        last = self.latest() or Commit()
+        return self._commit(Commit(last.version + 1, last.base, last.last_id, [*last.loads, folder], [*last.applied, folder]))
+
+    def _files(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], FILES_SCHEMA)
+        return self.spark.read.schema(FILES_SCHEMA).parquet(*[f"{x}/files" for x in folders])
+
+    def applied_files(self) -> DataFrame:
+        """Ids of all files loaded so far, those without a good row included."""
+        return self._files((self.latest() or Commit()).applied).select("file_id").distinct()
 
-    def data_path(self, version: int) -> str:
-        return f"{self.root}/versions/v{version}/data"
+    def rejected_rows(self) -> DataFrame:
+        """Uploaded rows that could not be loaded: (file_id, row_no, reject_reason)."""
+        folders = (self.latest() or Commit()).applied
+        if not folders:
+            return self.spark.createDataFrame([], "file_id bigint, row_no int, reject_reason string")
+        rows = self.spark.read.schema(ROWS_SCHEMA).parquet(*[f"{x}/rows" for x in folders])
+        return rows.where("reject_reason IS NOT NULL").select("file_id", "row_no", "reject_reason")
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        commit = self.latest() if version is None else Commit(version, 0)
+        """The ledger of a version, by default the latest; None before the first."""
+        commit = self.latest() if version is None else self.commit_of(version)
         if commit is None:
             return None
-        return conform_ledger(self.spark.read.schema(LEDGER_SCHEMA).parquet(self.data_path(commit.version)))
-
-    def applied_files(self) -> DataFrame:
-        commit = self.latest()
-        if commit is None:
-            return self.spark.createDataFrame([], "file_id bigint")
-        return self.spark.read.schema("file_id bigint").parquet(f"{self.root}/versions/v{commit.version}/applied")
-
-    def commit(self, ledger: DataFrame, applied: DataFrame, next_id: int, rejects: DataFrame | None = None) -> int:
-        """Write a new version and make it current; returns its number."""
-        latest = self.latest()
-        version = 1 if latest is None else latest.version + 1
-        base = f"{self.root}/versions/v{version}"
-        ledger.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{base}/data")
-        applied.select(F.col("file_id").cast("long")).distinct().write.mode("overwrite").parquet(f"{base}/applied")
-        if rejects is not None:
-            rejects.write.mode("overwrite").parquet(f"{base}/rejects")
-        record = self.spark.createDataFrame([(version, int(next_id))], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v{version}")
-        return version
-
-    def clear(self) -> int:
-        """Commit an empty version with the same schema; returns the rows it removed."""
-        current = self.read()
-        removed = 0 if current is None else current.count()
-        latest = self.latest()
-        empty = self.spark.createDataFrame([], LEDGER_SCHEMA)
-        self.commit(empty, self.applied_files(), 0 if latest is None else latest.next_id)
-        return removed
+        files = self._files(commit.loads).where("n > 0")
+        upload = F.struct("uploaded_at", "file_id")
+        # From the last replacing file on, nothing older counts.
+        replaced = files.where("replace_data").agg(F.max(upload).alias("last")).first()["last"] if commit.loads else None
+        ledger = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        if commit.base and replaced is None:
+            ledger = conform_ledger(self.spark.read.parquet(*commit.base))
+        if not commit.loads:
+            return ledger
+        files = rank_with_running_sums(files, [F.asc("uploaded_at"), F.asc("file_id")], ["n"])
+        if replaced is not None:
+            files = files.where(upload >= F.struct(F.lit(replaced["uploaded_at"]).cast("timestamp_ntz"), F.lit(replaced["file_id"]).cast("long")))
+        before = files.select("file_id", (F.col("running_n") - F.col("n") + commit.last_id).alias("before"))
+        rows = self.spark.read.schema(ROWS_SCHEMA).parquet(*[f"{x}/rows" for x in commit.loads])
+        rows = rows.where("reject_reason IS NULL").join(before, "file_id").withColumn("id", F.col("before") + F.col("seq"))
+        return ledger.unionByName(rows.select(*LEDGER_COLUMNS))

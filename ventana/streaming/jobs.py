@@ -13,10 +13,9 @@ from ventana.functions.cleaning import month_key_lenient
 from ventana.functions.columns import div_half_up, is_non_empty, not_blank, pos, round_double
 from ventana.operators.ranking import attach_scalars
 from ventana.operators.scoring import rule_scorer
-from ventana.plans.loading import apply_uploads
+from ventana.plans.loading import apply_uploads, ledger_store
 from ventana.session import ship_package, state_dir
-from ventana.sources.ledger_store import LedgerStore
-from ventana.sources.tables import conform_ledger, read_ledger
+from ventana.sources.tables import conform_ledger
 from ventana.streaming.versioned import BatchParts, ChangeLogTable, VersionedTable
 
 
@@ -300,16 +299,17 @@ def dashboard_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def load_uploaded_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply uploaded files to a versioned ledger as they arrive.  The store records the
-    applied files in each committed version, so a replayed batch applies nothing twice."""
-    checkpoint, output = _dirs(spark, "load_uploads", tables_dir)
-    store = LedgerStore(spark, f"{output}/ledger")
-    start = read_ledger(spark, tables_dir)
+    """Load uploaded files as they arrive, in any order and in batches of any size.
+
+    The ledger is that of the batch job over the same files: a file that arrives late takes its
+    place by upload time.  The store knows the files it has loaded, so a replayed batch adds
+    nothing.  Each batch writes only its own rows.
+    """
+    store = ledger_store(spark, tables_dir, "stream_load_uploads")
     uploads = table_stream(spark, tables_dir, "csv_uploads", table_schema(spark, tables_dir, "csv_uploads"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        apply_uploads(store, start, batch)
+        apply_uploads(store, None, batch)
 
-    _run(uploads.writeStream.foreachBatch(publish), checkpoint)
-    current = store.read()
-    return (current if current is not None else start).orderBy("id")
+    _run(uploads.writeStream.foreachBatch(publish), f"{store.root}/checkpoint")
+    return store.read()
