@@ -96,3 +96,8 @@ def row_digest(*columns: Column | str) -> Column:
     texts = [_c(x).cast("string") for x in columns]
     parts = [F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), x), F.lit("-")) for x in texts]
     return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def contains_pattern(text: Column | str) -> Column:
+    """LIKE pattern for texts that contain ``text``; '%' and '_' stay wildcards, a backslash is itself."""
+    return F.concat(F.lit("%"), F.replace(_c(text), F.lit("\\"), F.lit("\\\\")), F.lit("%"))

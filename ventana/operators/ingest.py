@@ -40,14 +40,13 @@ def _cell(header: str) -> Column:
     return na_to_null(F.col("cells").getItem(header))
 
 
-def _or_default(c: Column, default: str) -> Column:
-    return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)
-
-
 def conform_with_reasons(uploads: DataFrame, keep_cells: bool = False) -> DataFrame:
     """Every data row of every file, typed, with ``reject_reason`` (null for good rows);
     ``keep_cells`` also keeps the raw cells by header name.
 
+    The load-time copies are the cleaned texts, or their placeholder where a text is null; a
+    cell of quoted blanks is a text, '', in both.
+
     The projection is staged (raw cells, then parsed values, then typed columns) so each
     cell is parsed once and every stage stays small enough for generated code.
     """
@@ -87,10 +86,10 @@ def conform_with_reasons(uploads: DataFrame, keep_cells: bool = False) -> DataFr
     )
     return typed.withColumns(
         {
-            "client_name": _or_default(F.col("cliente"), CLIENT_NAME_DEFAULT),
-            "client_type": _or_default(F.col("tipo_de_cliente"), CLIENT_TYPE_DEFAULT),
-            "executive": _or_default(F.col("comercial"), EXECUTIVE_DEFAULT),
-            "product": _or_default(F.col("articulo"), PRODUCT_DEFAULT),
+            "client_name": F.coalesce("cliente", F.lit(CLIENT_NAME_DEFAULT)),
+            "client_type": F.coalesce("tipo_de_cliente", F.lit(CLIENT_TYPE_DEFAULT)),
+            "executive": F.coalesce("comercial", F.lit(EXECUTIVE_DEFAULT)),
+            "product": F.coalesce("articulo", F.lit(PRODUCT_DEFAULT)),
             "value": F.col("venta").cast("double"),
             "date": parse_date("fecha", F.col("uploaded_at")),
             "description": F.format_string("Importado desde %s - Fila %d", F.col("filename"), F.col("row_no")),

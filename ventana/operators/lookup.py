@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ventana.functions.columns import not_blank
+from ventana.functions.columns import contains_pattern, not_blank
 from ventana.operators.ranking import attach_scalars
 from ventana.operators.summary import REP_PLACEHOLDERS
 from ventana.schema import LEDGER_COLUMNS, MEASURE_COLUMNS
@@ -63,7 +63,7 @@ def browse(df: DataFrame, limit: int = 100, offset: int = 0, all_fields: bool =
 def _contains_pattern(col: str, text: str | None) -> Column | None:
     if text is None or text == "":
         return None
-    return F.col(col).ilike(f"%{text}%")
+    return F.ilike(F.col(col), contains_pattern(F.lit(text)))
 
 
 def search(
