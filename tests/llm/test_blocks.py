@@ -22,9 +22,9 @@ def _roots(ids: range, links: list[tuple[int, int]]) -> list[int]:
 
 
 @pytest.mark.parametrize("between", [False, True])
-@pytest.mark.parametrize("portion", [1, 90, 500_000])
-def test_blocks_find_all_groups(monkeypatch, between, portion):
-    monkeypatch.setattr(graph, "PORTION", portion)
+@pytest.mark.parametrize("counters", [1, 64, 1 << 20])
+def test_blocks_find_all_groups(monkeypatch, between, counters):
+    monkeypatch.setattr(graph, "COUNTERS", counters)
     rng = np.random.default_rng(3)
     base = [rng.choice(1000, 30, replace=False) for _ in range(5)]
     sets = []

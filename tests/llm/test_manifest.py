@@ -6,7 +6,8 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from ventana.llm.manifest import build_manifest, prove_rows, row_digest
+from ventana.functions.columns import row_digest
+from ventana.llm.manifest import build_manifest, prove_rows
 
 SCHEMA = "row_id long, part string, text string, claim string, digest string"
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ventana.operators.components import connected_components
 from ventana.operators.ranking import materialize
 
 #: Bits of an id filter: 16 MB, whatever the number of ids.
@@ -24,40 +25,8 @@ FILTER_BITS = 1 << 27
 #: Items of a block when a family is compared in full.
 BLOCK = 1000
 
-#: Hashes that a task indexes at a time within a block.
-PORTION = 500_000
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Distributed union-find: (id, component_id) for every id in ``links`` (a, b).
-
-    ``component_id`` is the smallest id reachable.  Each pass hooks the larger
-    neighbours of every id, then the smaller ones, to its smallest neighbour, until all
-    ids point at their root.  Links of an id to itself are ignored; without links the
-    result is empty.
-    """
-    edges = materialize(
-        links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    )
-    state = _fingerprint(edges)
-    while state[0]:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = edges.join(low.withColumnRenamed("u", "v"), "v").select("u", F.col("m").alias("v")).distinct()
-        low = edges.groupBy("u").agg(F.min("v").alias("m"))
-        hooked = edges.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(hooked.union(low.select("u", F.col("m").alias("v"))).distinct())
-        before, state = state, _fingerprint(edges)
-        if before == state:
-            break
-    roots = edges.select(F.col("v").alias("id")).distinct()
-    return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(
-        roots.select("id", F.col("id").alias("component_id"))
-    )
-
-
-def _fingerprint(edges: DataFrame) -> tuple[int, int | None]:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+#: Counters that tell common hashes of a block from rare ones.
+COUNTERS = 1 << 20
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
@@ -171,22 +140,29 @@ def _similar(grams: Callable, percent: int):
     return run
 
 
-def _portions(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of sets that hold about PORTION hashes together; a longer set is one of its own."""
-    low, held = 0, 0
-    for k, length in enumerate(lengths.tolist()):
-        if held and held + length > PORTION:
-            yield low, k
-            low, held = k, 0
-        held += length
-    yield low, len(lengths)
+def _rarest(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """The n - T + 1 rarest of the n hashes of every set, where T of them must be in any linked set.
+
+    All sets follow the same order, by how often a hash's counter was met and then by the hash,
+    so two linked sets have one of these in common.
+    """
+    met = np.zeros(COUNTERS, np.uint64)
+    for one in sets:
+        met[one & np.uint64(COUNTERS - 1)] += np.uint64(1)
+    out = []
+    for one in sets:
+        order = met[one & np.uint64(COUNTERS - 1)] << np.uint64(44) | one >> np.uint64(20)
+        out.append(one[np.argsort(order, kind="stable")[: len(one) + 1 + (-percent * len(one)) // 100]])
+    return out
 
 
 def _compare_block(grams: Callable, percent: int):
     """Links within a block, or between two, without those that merge nothing.
 
-    Items that do not ask are linked already.  One of them is compared first; what it
-    links need not ask any more, since every item that is still apart does.
+    A T-occurrence search: the short lists of an item's hashes are merged, which gives the items
+    that may be linked with it; its other hashes are only probed, by binary search in their sets.
+    Items that do not ask are linked already, and an item that is found to belong to them need
+    not ask any more, since every item that is still apart does.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -195,37 +171,36 @@ def _compare_block(grams: Callable, percent: int):
         found: list[tuple[int, int]] = []
         if asks.any():
             within = table["i"][0] == table["j"][0]
-            sets = [grams(x) for x in table["item"]]
+            sets = [grams(x).view(np.uint64) for x in table["item"]]
             lengths = np.array([len(x) for x in sets])
-            root = {part: part for part in parts.tolist()}
-
-            def top(part: int) -> int:
-                while root[part] != part:
-                    part = root[part]
-                return part
-
-            def ask(askers: Iterable[int]) -> None:
-                for low, high in _portions(lengths):
-                    values, place = np.unique(np.concatenate(sets[low:high]), return_inverse=True)
-                    starts = np.cumsum(lengths[low:high]) - lengths[low:high]
-                    for k in askers:
-                        at = np.minimum(np.searchsorted(values, sets[k]), len(values) - 1)
-                        asked = np.zeros(len(values), bool)
-                        asked[at[values[at] == sets[k]]] = True
-                        common = np.add.reduceat(asked[place], starts, dtype=np.int64)
-                        linked = 100 * common >= percent * (lengths[k] + lengths[low:high] - common)
-                        linked = low + np.flatnonzero(linked if within else linked & (own[low:high] != own[k]))
-                        for part, first in zip(*np.unique(parts[linked], return_index=True)):
-                            if top(int(part)) != top(int(parts[k])):
-                                root[top(int(part))] = top(int(parts[k]))
-                                found.append((int(ids[k]), int(ids[linked[first]])))
-
-            settled = set()
-            if not asks.all():
-                first = int(np.flatnonzero(~asks)[0])
-                ask([first])
-                settled = {part for part in root if top(part) == top(int(parts[first]))}
-            ask([k for k in np.flatnonzero(asks) if int(parts[k]) not in settled])
+            _, group = np.unique(parts, return_inverse=True)
+            root = np.arange(group.max() + 1)
+
+            rarest = _rarest(sets, percent)
+            owner = np.repeat(np.arange(len(sets)), [len(x) for x in rarest])
+            listed = np.concatenate(rarest)
+            order = np.argsort(listed, kind="stable")
+            listed, owner = listed[order], owner[order]
+
+            def ask(k: int) -> None:
+                start, end = (np.searchsorted(listed, rarest[k], side) for side in ("left", "right"))
+                sizes = end - start
+                at = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                near = np.unique(owner[at])
+                near = near[(100 * np.minimum(lengths[near], lengths[k]) >= percent * np.maximum(lengths[near], lengths[k]))]
+                near = near[root[group[near]] != root[group[k]]]
+                for other in (near if within else near[own[near] != own[k]]).tolist():
+                    one, two = root[group[k]], root[group[other]]
+                    if one != two:
+                        common = overlap(sets[k], sets[other])
+                        if 100 * common >= percent * (lengths[k] + lengths[other] - common):
+                            root[root == one] = two
+                            found.append((int(ids[k]), int(ids[other])))
+
+            known = np.flatnonzero(~asks)[:1].tolist()
+            for k in known + np.flatnonzero(asks).tolist():
+                if k in known or not known or root[group[k]] != root[group[known[0]]]:
+                    ask(k)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     return run

@@ -39,13 +39,6 @@ SELECT run, folded, siblings FROM climb WHERE node = {root} LIMIT ALL
 """
 
 
-def row_digest(*columns: Column) -> Column:
-    """SHA-256 of values written as ``bytes:value``, null as ``-``, so that no two rows read the same."""
-    texts = [x.cast("string") for x in columns]
-    parts = [F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), x), F.lit("-")) for x in texts]
-    return F.unhex(F.sha2(F.concat(*parts), 256))
-
-
 @dataclass
 class Manifest:
     """``leaves`` (row_id, part, digest, claimed, start, at, size), ``nodes`` (node, parent, before,
