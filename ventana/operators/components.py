@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ventana.operators.ranking import materialize
+from ventana.session import release_shuffles
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,6 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = edges.groupBy("u").agg(F.min("v").alias("m"))
         hooked = edges.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = materialize(hooked.union(low.select("u", F.col("m").alias("v"))).distinct())
+        release_shuffles(edges.sparkSession)
         before, state = state, _fingerprint(edges)
         if before == state:
             break

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ventana.functions.cleaning import clean_number, clean_text, measure_overflows, parse_date, strip_whitespace
 from ventana.functions.columns import div_half_up
+from ventana.operators.ranking import materialize
 from ventana.schema import (
     CLIENT_NAME_DEFAULT,
     CLIENT_TYPE_DEFAULT,
@@ -132,7 +133,8 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 def load_report(uploads: DataFrame, max_errors: int = 10) -> DataFrame:
     """Per file: rows read, good, saved and failed, the header, the first errors and a
     status ('bad_name', 'empty', 'no_good_rows' or 'loaded')."""
-    rows = conform_with_reasons(uploads).select("file_id", "row_no", "reject_reason")
+    # Read twice below: kept, so that no file is parsed again.
+    rows = materialize(conform_with_reasons(uploads).select("file_id", "row_no", "reject_reason"))
     counts = rows.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_total"),
         F.count_if(F.col("reject_reason").isNull()).alias("_good"),
@@ -177,7 +179,7 @@ def load_report(uploads: DataFrame, max_errors: int = 10) -> DataFrame:
 def preview(uploads: DataFrame, rows: int = 10) -> DataFrame:
     """The first ``rows`` data rows of each file as raw text by header name (NA tokens as
     null, missing trailing fields null, extra fields dropped).  Nothing is stored."""
-    parsed = tokenize_uploads(uploads).filter(F.col("row_no") <= rows)
+    parsed = tokenize_uploads(uploads, first=rows)
     return parsed.select(
         "file_id", "row_no", F.transform_values("cells", lambda k, v: na_to_null(v)).alias("cells")
     )

@@ -7,6 +7,7 @@ local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import tempfile
@@ -77,6 +78,17 @@ def session_state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{state_dir(spark, job, tables_dir)}/{spark.sparkContext.applicationId}"
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps whose results are checkpointed.
+
+    Spark does so once nothing on the driver refers to them, which it learns from garbage
+    collection only.  Jobs of many steps would otherwise fill the disks with what they no
+    longer need.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -81,12 +82,13 @@ def _frame(rows: list[tuple], aligned: bool) -> pd.DataFrame:
     )
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False, first: int | None = None) -> Iterator[pd.DataFrame]:
     """Tokenise every file of every batch into one output row per data row.
 
     With ``aligned`` the cells come as a list in the order of the expected headers
-    (null where the file lacks the header) instead of a map by header name.  Output
-    frames hold at most ``OUTPUT_ROWS_PER_FRAME`` rows.
+    (null where the file lacks the header) instead of a map by header name.  With ``first``
+    a file is read only up to that row.  Output frames hold at most
+    ``OUTPUT_ROWS_PER_FRAME`` rows.
     """
     pending: list[tuple] = []
     for batch in batches:
@@ -102,6 +104,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> It
                     continue
                 if not record:
                     continue
+                if row_no == first:
+                    break
                 row_no += 1
                 cells: dict[str, str | None] = {}
                 for i, name in enumerate(header):
@@ -116,10 +120,6 @@ def _parse_batches(batches: Iterator[pd.DataFrame], aligned: bool = False) -> It
         yield _frame(pending, aligned)
 
 
-def _parse_batches_aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return _parse_batches(batches, aligned=True)
-
-
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Read only the first CSV record of each file."""
     for batch in batches:
@@ -142,18 +142,17 @@ def spread_files(uploads: DataFrame) -> DataFrame:
     return uploads
 
 
-def tokenize_uploads(uploads: DataFrame, aligned: bool = False) -> DataFrame:
+def tokenize_uploads(uploads: DataFrame, aligned: bool = False, first: int | None = None) -> DataFrame:
     """One row per data row of every file: ``file_id``, ``file_name``, ``uploaded_at``,
     1-based ``row_no``, the number of fields read, the header length and the raw cells:
     by header name (``cells``), or with ``aligned`` as ``values`` in the order of the
-    29 expected headers (extra headers dropped)."""
+    29 expected headers (extra headers dropped).  ``first`` stops each file at that row."""
     ship_package(uploads.sparkSession)
     files = uploads.select(
         "file_id", "file_name", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"), "content"
     )
-    if aligned:
-        return spread_files(files).mapInPandas(_parse_batches_aligned, ALIGNED_SCHEMA)
-    return spread_files(files).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    parse = partial(_parse_batches, aligned=aligned, first=first)
+    return spread_files(files).mapInPandas(parse, ALIGNED_SCHEMA if aligned else PARSED_SCHEMA)
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:

@@ -3,9 +3,7 @@ everything available (``availableNow``), then returns the published result."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,9 +12,9 @@ from ventana.functions.columns import div_half_up, is_non_empty, not_blank, pos,
 from ventana.operators.ranking import attach_scalars
 from ventana.operators.scoring import rule_scorer
 from ventana.plans.loading import apply_uploads, ledger_store
-from ventana.session import ship_package, state_dir
+from ventana.session import state_dir
 from ventana.sources.tables import conform_ledger
-from ventana.streaming.versioned import BatchParts, ChangeLogTable, VersionedTable
+from ventana.streaming.versioned import ChangeLogTable, VersionedTable
 
 
 def ledger_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
@@ -126,69 +124,29 @@ def customer_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-FIRST_DATE_CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("cliente", T.StringType()),
-        T.StructField("old_first", T.StringType()),
-        T.StructField("new_first", T.StringType()),
-    ]
-)
-FIRST_DATE_STATE_SCHEMA = T.StructType([T.StructField("first", T.StringType())])
-MONTH_DELTA_SCHEMA = T.StructType([T.StructField("mes", T.StringType()), T.StructField("delta", T.LongType())])
-
-
-def first_date_changes(key, frames, state):
-    """Keep each customer's earliest date text; emit (old, new) when it moves earlier.
-
-    Texts compare in code-point order, as the batch reports compare them.
-    """
-    batch_min = None
-    for frame in frames:
-        values = frame["fecha"].dropna()
-        if len(values):
-            m = min(values)
-            batch_min = m if batch_min is None or m < batch_min else batch_min
-    if batch_min is None:
-        return
-    old = state.get[0] if state.exists else None
-    if old is None or batch_min < old:
-        state.update((batch_min,))
-        yield pd.DataFrame({"cliente": [key[0]], "old_first": [old], "new_first": [batch_min]})
+FIRST_DATE_SCHEMA = T.StructType([T.StructField("cliente", T.StringType()), T.StructField("primera", T.StringType())])
 
 
 def acquisition_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New customers per month, kept current.  A stateful operator holds each customer's
-    earliest date text; when a batch moves it earlier, the customer's old month loses one
-    and the new month gains one.  Each batch stores its month deltas under its batch id;
-    the series is the sum of the deltas."""
-    ship_package(spark)
+    """New customers per month, kept current.  The state holds each customer's earliest date
+    text; when a batch moves it earlier, the customer's row in the result table changes, and
+    with it the month that counts the customer.  Rows are reduced within each task first, so a
+    customer with very many lines sends one date per task."""
     checkpoint, output = _dirs(spark, "acquisition_trend", tables_dir)
-    deltas = BatchParts(spark, output, MONTH_DELTA_SCHEMA)
-    changes = (
+    table = ChangeLogTable(spark, output, FIRST_DATE_SCHEMA, ["cliente"])
+    firsts = (
         ledger_stream(spark, tables_dir)
         .filter(not_blank("cliente") & (F.length(F.trim(F.col("fecha"))) >= 7))
-        .select("cliente", "fecha")
         .groupBy("cliente")
-        .applyInPandasWithState(
-            first_date_changes, FIRST_DATE_CHANGE_SCHEMA, FIRST_DATE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+        .agg(F.min("fecha").alias("primera"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        moves = batch.select(month_key_lenient("old_first", None).alias("mes"), F.lit(-1).alias("d")).unionByName(
-            batch.select(month_key_lenient("new_first", None).alias("mes"), F.lit(1).alias("d"))
-        )
-        per_month = moves.filter(F.col("mes").isNotNull()).groupBy("mes").agg(F.sum("d").cast("long").alias("delta"))
-        deltas.write(per_month, batch_id)
+        table.write_changes(batch, batch_id)
 
-    _run(changes.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
-    return (
-        deltas.read_all()
-        .groupBy("mes")
-        .agg(F.sum("delta").cast("long").alias("nuevos_clientes"))
-        .filter(F.col("nuevos_clientes") > 0)
-        .orderBy("mes")
-    )
+    _run(firsts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    months = table.read().select(month_key_lenient("primera", None).alias("mes")).where("mes IS NOT NULL")
+    return months.groupBy("mes").agg(F.count("*").alias("nuevos_clientes")).orderBy("mes")
 
 
 INVOICE_MONTH_SCHEMA = T.StructType(

@@ -83,21 +83,3 @@ class ChangeLogTable:
 
     def read(self) -> DataFrame:
         return self._state_through(1 << 62)
-
-
-class BatchParts:
-    """Per-batch partial results under ``<root>/batch=<id>``, read back all together."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
-
-    def read_all(self) -> DataFrame:
-        done = fs.committed_numbers(self.spark, self.root, "batch=")
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/batch={b}" for b in done])
