@@ -9,10 +9,12 @@ original archive.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -27,9 +29,11 @@ COLUMNS = (
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|ul|ol|table|section|article|header|footer|blockquote|pre)|br|li|tr|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<(?:[a-zA-Z/!?][^>]*(?:>|\Z))")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
+_TITLE = re.compile(r"<title\b[^<>]*>(.*?)</title", re.S | re.I)
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Python codecs that no page is written in.
+_NO_CHARSETS = {"idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape"}
+_LINK = re.compile(r"<a\b[^<>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def parse_headers(block: bytes) -> tuple[str, dict[str, str]]:
@@ -54,10 +58,51 @@ def _head(data: bytes) -> tuple[bytes, bytes]:
 
 def page_text(page: str) -> str:
     """The visible text of a page, a line for each block, without blank lines."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    page = _HIDDEN.sub(" ", page)
+    closed = page.rfind(">") + 1  # no tag ends after it, so none is looked for there
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page[:closed]) + page[closed:]))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
+def _title(page: str) -> str:
+    end = max(page.rfind("</title"), page.lower().rfind("</title"))
+    found = _TITLE.search(page[: end + 7]) if end >= 0 else None
+    return " ".join(html.unescape(found[1]).split()) if found else ""
+
+
+def _unchunked(data: bytes) -> bytes:
+    """A body sent in chunks, put together as far as its chunk sizes can be read."""
+    out, at = [], 0
+    while (end := data.find(b"\n", at)) >= 0:
+        size = re.match(rb"\s*([0-9a-fA-F]+)", data[at:end])
+        if not size or not int(size[1], 16):
+            break
+        out.append(data[end + 1 : end + 1 + int(size[1], 16)])
+        at = end + 1 + int(size[1], 16)
+        at += 2 if data[at : at + 2] == b"\r\n" else 1
+    return b"".join(out) if out else data
+
+
+def _inflated(data: bytes) -> bytes:
+    """A gzip or deflate body, as far as it is whole; other data stays as it is."""
+    for window in (47, -15):
+        try:
+            return zlib.decompressobj(window).decompress(data)
+        except zlib.error:
+            continue
+    return data
+
+
+def _body(payload: bytes, http: dict[str, str]) -> bytes:
+    """The page as it was before it was sent."""
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        payload = _unchunked(payload)
+    codings = re.findall(r"gzip|deflate", http.get("content-encoding", "").lower())
+    for _ in codings:
+        payload = _inflated(payload)
+    return payload
+
+
 def digest(data: bytes) -> str:
     """A labelled digest in the form that WARC files use."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -75,15 +120,16 @@ def derive(record: bytes | None) -> list[dict[str, str | None]]:
     status, http = parse_headers(http_head)
     kind = http.get("content-type", "")
     charset = _CHARSET.search(kind)
+    body = _body(payload, http)
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
+        codec = codecs.lookup(charset[1] if charset else "utf-8").name
+        page = body.decode("utf-8" if codec in _NO_CHARSETS else codec, "replace")
+    except (LookupError, UnicodeError):
+        page = body.decode("utf-8", "replace")
     is_page = "html" in kind.lower() or not kind
-    title = _TITLE.search(page) if is_page else None
     text = page_text(page) if is_page else page if kind.lower().startswith("text/") else ""
     about = {
-        "title": " ".join(html.unescape(title[1]).split()) if title else "",
+        "title": _title(page) if is_page else "",
         "status": (status.split(" ", 2) + [""])[1],
         "source-content-type": kind,
         "charset": charset[1] if charset else "",
