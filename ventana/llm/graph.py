@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ventana.operators.components import connected_components
 from ventana.operators.ranking import materialize
+from ventana.session import release_shuffles
 
 #: Bits of an id filter: 16 MB, whatever the number of ids.
 FILTER_BITS = 1 << 27
@@ -67,7 +68,9 @@ def shared_keys(postings: DataFrame, *also: str) -> DataFrame:
         F.first("id").over(by_key.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"),
         F.lead("id").over(by_key).alias("next"),
     )
-    return materialize(lists.where("id != hub OR next != id").drop("next").distinct())
+    shared = materialize(lists.where("id != hub OR next != id").drop("next").distinct())
+    release_shuffles(shared.sparkSession)
+    return shared
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -105,6 +108,7 @@ def link_groups(
     sizes = sizes.where(F.col("n") >= least).where("parts > 1").groupBy("n", "ids").agg(F.min(F.struct("family", "largest")).alias("one"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     apart = materialize(sizes.select("one.family", "one.largest", blocks.alias("blocks")))
+    release_shuffles(apart.sparkSession)
     rows = members.join(apart, "family").join(items, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     # An item goes to its own block and to each pair of that block with another.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -118,6 +122,8 @@ def link_groups(
         "item",
     )
     more = rows.groupBy("family", "i", "j").applyInArrow(_compare_block(grams, percent), "a long, b long")
+    more = materialize(more)
+    release_shuffles(more.sparkSession)
     return connected_components(links.union(more))
 
 
