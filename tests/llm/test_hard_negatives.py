@@ -60,5 +60,7 @@ def test_negatives_match_all_pairs(spark, monkeypatch):
 def test_few_or_no_rows(spark):
     assert hn.hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).collect() == []
     rows = [(0, 1, [1.0, 1e300], None, None), (1, 1, [1.0, 0.5], None, None), (2, 2, [1.0, 0.5], None, None)]
-    found = hn.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect()
+    table = hn.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0)
+    found = table.collect()
+    assert table.count() == 1
     assert [(r.anchor_id, r.positive_id, r.negative_id) for r in found] == [(0, 1, 2)]

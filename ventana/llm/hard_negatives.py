@@ -141,7 +141,9 @@ def _compared(anchors: DataFrame, rows: DataFrame, search, schema: str) -> DataF
     left = anchors.withColumn("group", group).withColumn("block", every(blocks)).select("*", keys[0])
     right = rows.withColumn("block", block).withColumn("group", every(groups)).select("*", keys[0])
     names = ["length", "block", "group"]
-    return left.groupBy(*names).cogroup(right.groupBy(*names)).applyInArrow(search, schema)
+    # Kept as computed: a caller that needs few columns, or only a count, would have Spark drop columns
+    # that the search reads.
+    return materialize(left.groupBy(*names).cogroup(right.groupBy(*names)).applyInArrow(search, schema))
 
 
 class _Block:
