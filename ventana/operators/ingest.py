@@ -111,6 +111,37 @@ def rejected_rows(uploads: DataFrame) -> DataFrame:
     )
 
 
+def check_amounts(uploads: DataFrame) -> DataFrame:
+    """Good rows whose amounts contradict each other by over 1 %: one row for each failed check.
+
+    Sales should be quantity times price, cost quantity times unit cost, and margin sales minus
+    cost.  A check is left out for files whose header lacks one of its columns.
+    """
+    header_of = {column: header for header, column in CSV_HEADER_TO_COLUMN}
+    checks = {
+        "venta": (["cantidad", "p_venta"], F.col("cantidad") * F.col("p_venta")),
+        "costo": (["cantidad", "c_unit"], F.col("cantidad") * F.col("c_unit")),
+        "mb": (["venta", "costo"], F.col("venta") - F.col("costo")),
+    }
+    heads = upload_headers(uploads)
+    usable = [
+        F.when(F.forall(F.array(*[F.lit(header_of[x]) for x in [column, *others]]), lambda x: F.array_contains("header", x)), F.lit(column))
+        for column, (others, _) in checks.items()
+    ]
+    heads = heads.select("file_id", F.array_compact(F.array(*usable)).alias("usable"))
+    found = [
+        F.struct(F.lit(column).alias("columna"), F.col(column).alias("valor"), expected.cast("decimal(32,8)").alias("esperado"))
+        for column, (_, expected) in checks.items()
+    ]
+    rows = conform_upload_rows(uploads).select("file_id", "row_no", *MEASURE_COLUMNS).join(heads, "file_id")
+    rows = rows.select("file_id", "row_no", "usable", F.inline(F.array(*found)))
+    larger = F.greatest(F.abs("valor"), F.abs("esperado"))
+    wrong = F.abs(F.col("valor") - F.col("esperado")) * 100 > larger
+    return rows.where(F.array_contains("usable", F.col("columna")) & wrong).select(
+        "file_id", "row_no", "columna", "valor", F.col("esperado").cast("double").alias("esperado")
+    )
+
+
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Matched, missing and extra header names against the 29 expected, per file."""
     h = upload_headers(uploads)

@@ -85,6 +85,10 @@ def upload_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_report(read_uploads(spark, tables_dir))
 
 
+def check_uploaded_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.check_amounts(read_uploads(spark, tables_dir))
+
+
 def check_upload_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.check_headers(read_uploads(spark, tables_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ventana.operators import baskets, customers, identity, lookup, products, profiling, retention, summary
+from ventana.operators import baskets, customers, demand, identity, lookup, products, profiling, restatement, retention, returns, summary
 from ventana.sources.tables import read_ledger
 
 
@@ -235,3 +235,19 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_sell_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.cross_sell_gaps(read_ledger(spark, tables_dir))
+
+
+def match_credit_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.match_credit_notes(read_ledger(spark, tables_dir))
+
+
+def margin_change_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatement.margin_change_bridge(read_ledger(spark, tables_dir))
+
+
+def late_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatement.late_sales_restatement(read_ledger(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(read_ledger(spark, tables_dir))
