@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ventana.operators import baskets, customers, demand, identity, lookup, products, profiling, restatement, retention, returns, summary
+from ventana.operators import baskets, customers, demand, identity, lookup, products, profiling, restatement, retention, returns, spelling, summary
 from ventana.sources.tables import read_ledger
 
 
@@ -251,3 +251,7 @@ def late_sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.product_demand_forecast(read_ledger(spark, tables_dir))
+
+
+def similar_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spelling.similar_customer_names(read_ledger(spark, tables_dir))
