@@ -42,3 +42,23 @@ def test_scan(spark):
 
 def test_no_documents(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_notices_with_added_and_missing_words(spark):
+    notice = "permission is hereby granted free of charge to any person obtaining a copy of this software".split()
+    grant = "to use copy modify and or distribute this software for any purpose with or without fee".split()
+
+    def interrupted(words, every):
+        return " ".join(w + " really" * (k % every == every - 1) for k, w in enumerate(words))
+
+    texts = {
+        1: interrupted(notice, 4),
+        2: interrupted(notice, 2),  # half of the word pairs are gone
+        3: " ".join(notice[:5] + notice[6:]),
+        4: " ".join(reversed(notice)),
+        5: "you may copy this software free of charge to any person " * 50,
+        6: "Permission " + " ".join(grant) + " is hereby granted.",
+        7: "This is free and unencumbered software, released into the public domain.",
+    }
+    rows = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert rows == {1: "mit", 2: "", 3: "mit", 4: "", 5: "", 6: "isc", 7: "public-domain"}

@@ -29,6 +29,14 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "released into the public domain": "public-domain",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "you may not use this file except in compliance with the license": "apache",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
+    "distributed under the boost software license version 1 0": "boost",
+    "this is free and unencumbered software released into the public domain": "public-domain",
 }
 #: Least share of a notice's word pairs in a span, and how far merged diagonals lie apart.
 LEAST_SHARE, NEAR = 0.75, 2
@@ -75,8 +83,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     template = ["doc_id", "template", "label", "exact", "pairs"]
     votes = hits.groupBy(*template, "diagonal").agg(F.collect_set("at").alias("found"))
-    # A quarter of a notice at least must lie on one diagonal; single common pairs end here.
-    votes = materialize(votes.where("size(found) = pairs OR NOT exact AND size(found) * 4 >= pairs"))
+    # Single common pairs end here, unless they are a quarter of a short notice.
+    votes = materialize(votes.where("size(found) = pairs OR NOT exact AND (size(found) >= 2 OR size(found) * 4 >= pairs)"))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > NEAR, F.lit(True)) | F.col("exact")
     spans = votes.withColumn("new", new.cast("int")).withColumn("span", F.sum("new").over(along))
