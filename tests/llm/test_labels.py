@@ -108,6 +108,22 @@ def test_toxicity(spark):
     assert {r.score for r in score_toxicity(docs, None).collect()} == {0.0}
 
 
+def test_several_forms_of_a_common_beginning(spark):
+    """Made-up texts: one word with the beginning is harmless, two different ones are not; long texts around them."""
+    rng = random.Random(12)
+    rows = []
+    for k in range(900):
+        words = _text(rng, "the ing and ion st er", rng.choice([20, 200])).split()
+        forms = 2 if k % 6 == 0 else k % 2
+        rows.append((k, " ".join(words + ["zornik" + x for x in rng.sample(["a", "elt", "ung", "ost", "ift", "emp", "ard", "usk"], forms)]), int(forms == 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.where("doc_id % 3 != 1"))
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, model).collect()}
+    held = [(k, y) for k, _, y in rows if k % 3 == 1]
+    assert sum(found[k] for k, y in held if y) >= 0.95 * sum(y for _, y in held)
+    assert sum(found[k] for k, y in held if not y) <= 2
+
+
 def test_all_examples_calibrate_scores():
     examples, labels = [{0: 1}] * 2_100 + [{1: 1}] * 100, [0] * 2_100 + [1] * 100
     model = ToxicityModel({"mild": 0, "grumpf": 1}, np.ones(2), examples, labels, 0.05)

@@ -1,6 +1,7 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and word beginnings (which catch inflected forms) that go with the label.
+Terms are words and word beginnings (which catch inflected forms) that go with the label;
+the closer they go with it, the more they weigh.
 Examples with some of them form an inverted index in blocks.  The largest weight of each
 term in a block bounds the cosine of all its examples, so a search visits blocks by their
 bound and stops when no other can hold a nearer example; the result is exact.
@@ -25,8 +26,10 @@ from ventana.sources.tables import read_table
 FIT_ROWS, MOST_TERMS = 20_000, 4_096
 #: Least log-likelihood ratio (G²) between a term and the label.
 LEAST_G2 = 30.0
-#: Letters of a word beginning.
-STEM = 5
+#: Weight, besides its rarity, of a term that does not speak for label 1.
+LEAST_TIE = 0.05
+#: Letters of word beginnings.
+STEMS = (5, 7)
 #: Examples that vote, and examples of a block.
 NEIGHBOURS, BLOCK = 15, 128
 _WORD = re.compile(r"[^\W\d_]+")
@@ -35,7 +38,15 @@ _WORD = re.compile(r"[^\W\d_]+")
 def terms(text: str | None) -> list[str]:
     """Words in lower case, and the beginnings of longer ones, marked by a star."""
     words = _WORD.findall((text or "").lower())
-    return words + [w[:STEM] + "*" for w in words if len(w) > STEM]
+    return words + [w[:n] + "*" for n in STEMS for w in words if len(w) > n]
+
+
+def with_repeats(counts: Counter[str]) -> Counter[str]:
+    """``counts`` and, marked by a second star, the beginnings that come more than once.
+
+    A common beginning often speaks for a label only where a text has several of its forms.
+    """
+    return counts + Counter({t + "*": n - 1 for t, n in counts.items() if n > 1 and t[-1] == "*"})
 
 
 class BlockMaxIndex:
@@ -84,6 +95,7 @@ class ToxicityModel:
 
     def __init__(self, vocabulary: dict[str, int], weights: np.ndarray, examples: list[dict[int, int]], labels: list[int], base: float):
         self.vocabulary, self.base = vocabulary, base
+        self.beginnings = {t.replace("**", "*") for t in vocabulary}
         self.index = BlockMaxIndex(weights, examples, labels)
         self.steps: tuple[np.ndarray, np.ndarray] | None = None
         # Examples with the same terms and label have the same vote.
@@ -111,7 +123,8 @@ class ToxicityModel:
         return vote, [t for t, k in self.vocabulary.items() if k in counts]
 
     def count(self, text: str | None) -> dict[int, int]:
-        return Counter(map(self.vocabulary.__getitem__, filter(self.vocabulary.__contains__, terms(text))))
+        known = with_repeats(Counter(filter(self.beginnings.__contains__, terms(text))))
+        return {self.vocabulary[t]: n for t, n in known.items() if t in self.vocabulary}
 
 
 def monotone(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +151,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter(terms(x)) for x in batch.column(1).to_pylist()]
+            found = [with_repeats(Counter(terms(x))) for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([list(x) for x in found], pa.list_(pa.string())), pa.array([list(x.values()) for x in found], pa.list_(pa.int32()))],
                 ["doc_id", "toxic", "terms", "times"],
@@ -167,7 +180,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     counts = [{vocabulary[x["terms"]]: x["times"] for x in row} for row in kept["pairs"]]
     bare = [y for x, y in zip(counts, kept["toxic"]) if not x]
     filled = [(x, int(y)) for x, y in zip(counts, kept["toxic"]) if x]
-    weights = np.log1p(n / chosen["n"].to_numpy(float))
+    # A term weighs by how much likelier label 1 is with it, so that one insult outweighs a long text around it.
+    times = chosen["n"].to_numpy(float)
+    weights = np.log1p(n / times) * (LEAST_TIE + np.maximum(chosen["k"].to_numpy(float) / times - toxic / n, 0))
     return ToxicityModel(vocabulary, weights, [x for x, _ in filled], [y for _, y in filled], (sum(bare) + 0.1) / (len(bare) + 1))
 
 
