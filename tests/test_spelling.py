@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.conftest import sf_dir
+from ventana.operators import spelling
 from ventana.operators.spelling import similar_customer_names
 from ventana.sources.tables import read_ledger
 
@@ -60,3 +61,19 @@ def test_names_of_the_stored_ledger(spark, scale):
 
 def test_no_names(spark):
     assert _check(spark, [(None, None)]) == set()
+
+
+def test_remains_of_names_are_never_broadcast(spark, monkeypatch):
+    plans, compute = [], spelling.materialize
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return compute(df)
+
+    monkeypatch.setattr(spelling, "materialize", noted)
+    names = spark.range(2).selectExpr("IF(id = 0, 'Pinturas Uno SAC', 'Pinturas Uno SA') AS cliente", "string(id) AS codigo")
+    assert similar_customer_names(names).count() == 1
+    exploded = [x.split("== Physical Plan ==")[1] for x in plans if "Generate explode" in x]
+    assert exploded and not any("Broadcast" in x for x in exploded)
+    joined = [x.split("== Physical Plan ==")[1] for x in plans if "levenshtein" in x]
+    assert joined and all("SortMergeJoin [rest" in x for x in joined)

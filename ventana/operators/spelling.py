@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventana.functions.columns import not_blank
@@ -42,16 +42,22 @@ def similar_customer_names(df: DataFrame) -> DataFrame:
     lines = df.where(not_blank("cliente")).select(F.upper(F.trim("cliente")).alias("name"), F.trim("codigo").alias("code"))
     used = materialize(lines.groupBy("name", "code").agg(F.count("*").alias("n")))
     names = used.groupBy("name").agg(F.sum("n").alias("n")).withColumn("core", F.regexp_replace("name", r"[^\p{L}\p{Nd}]", ""))
-    names = materialize(names.where(F.length("core") >= LEAST_LENGTH))
+    # Names travel as numbers: each core has hundreds of remains, most of which no other core has.
+    names = materialize(names.where(F.length("core") >= LEAST_LENGTH).withColumn("id", F.xxhash64("core")))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = names.select("id", "core").repartition(tasks, "id").distinct()
+    remains = cores.select("id", F.explode(_shortened("core")).alias("rest"))
+    by_rest = Window.partitionBy("rest").orderBy("id")
+    met = remains.select("rest", "id", F.lag("id").over(by_rest).alias("before"), F.lead("id").over(by_rest).alias("after"))
+    met = materialize(met.where("before IS NOT NULL OR after IS NOT NULL").select("rest", "id"))
+    # Spark takes the exploded remains for as small as the names and would broadcast them.
+    near = met.withColumnRenamed("id", "id_a").hint("merge").join(met.withColumnRenamed("id", "id_b"), "rest").where("id_a < id_b")
+    same = names.groupBy("id").count().where("count > 1").select(F.col("id").alias("id_a"), F.col("id").alias("id_b"))
+    near = near.select("id_a", "id_b").distinct().union(same)
 
-    remains = names.select("core").distinct().select("core", F.explode(_shortened("core")).alias("rest"))
-    near = remains.select(F.col("core").alias("core_a"), "rest").join(remains.select(F.col("core").alias("core_b"), "rest"), "rest")
-    near = near.where("core_a < core_b").select("core_a", "core_b").distinct()
-    near = near.withColumn("distancia", F.levenshtein("core_a", "core_b", MOST_EDITS)).where("distancia >= 0")
-
-    one, two = (names.select(F.col("core").alias(f"core_{x}"), F.struct("name", "n").alias(x)) for x in "ab")
-    same = one.join(two, F.col("core_a") == F.col("core_b")).where("a.name < b.name").select("a", "b", F.lit(0).alias("distancia"))
-    pairs = same.unionByName(near.join(one, "core_a").join(two, "core_b").select("a", "b", "distancia"))
+    one, two = (names.select(F.col("id").alias(f"id_{x}"), F.col("core").alias(f"core_{x}"), F.struct("name", "n").alias(x)) for x in "ab")
+    pairs = near.join(one, "id_a").join(two, "id_b").where("id_a != id_b OR a.name < b.name")
+    pairs = pairs.withColumn("distancia", F.levenshtein("core_a", "core_b", MOST_EDITS)).where("distancia >= 0")
     pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distancia").select(
         F.col("a.name").alias("cliente_a"), F.col("b.name").alias("cliente_b"), "distancia",
         F.col("a.n").alias("lineas_a"), F.col("b.n").alias("lineas_b"),
