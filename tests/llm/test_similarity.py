@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from ventana.llm import graph, ngram_join
 from ventana.llm.line_dedup import drop_repeated_lines, shingles, signatures
 from ventana.llm.ngram_join import near_duplicate_documents
 
@@ -85,3 +86,34 @@ def test_signature_agreement_estimates_similarity():
     a, b = signatures([line, other])
     assert (a == b).mean() == pytest.approx(len(one & two) / len(one | two), abs=0.15)
     assert (signatures([line])[0] == signatures([line, "x", ""])[0]).all()
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    for module in (graph, ngram_join):
+        monkeypatch.setattr(module, "BLOCK", 8)
+
+
+def test_groups_of_families_larger_than_a_block(spark, small_blocks):
+    test_document_groups_match_all_pairs(spark)
+
+
+def test_chance_passages_do_not_grow_families(spark, small_blocks, monkeypatch):
+    """Twelve made-up texts and their near copies, each with a passage of the next text."""
+    compared, compute = [], graph.materialize
+
+    def noted(df):
+        out = compute(df)
+        if "blocks" in out.columns and "largest" in out.columns:
+            compared.extend(out.collect())
+        return out
+
+    monkeypatch.setattr(graph, "materialize", noted)
+    rng = random.Random(8)
+    base = [[f"w{rng.randrange(10**6)}" for _ in range(600)] for _ in range(12)]
+    for k in range(11):
+        base[k][-20:] = base[k + 1][:20]
+    texts = [" ".join(x) for x in base] + [" ".join(x[:300] + ["edited"] + x[301:]) for x in base]
+    rows = near_duplicate_documents(spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: k % 12 for k in range(24)}
+    assert all(x.blocks == 1 for x in compared)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,8 +79,25 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     return shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
 
 
+def _rows_of(items: DataFrame, ids: DataFrame) -> DataFrame:
+    """``items`` without most rows whose id is not in ``ids``, so that their sets are not shuffled."""
+    needed = items.sparkSession.sparkContext.broadcast(id_filter(ids))
+
+    @F.pandas_udf("boolean")
+    def chosen(found: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(needed.value, found.to_numpy()))
+
+    return items.where(chosen("id"))
+
+
 def link_groups(
-    pairs: DataFrame, families: DataFrame, items: DataFrame, grams: Callable, percent: int, least: int = 3
+    pairs: DataFrame,
+    families: DataFrame,
+    items: DataFrame,
+    grams: Callable,
+    percent: int,
+    least: int = 3,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components (id, component_id) of items whose sets reach a Jaccard similarity.
 
@@ -87,15 +105,21 @@ def link_groups(
     into the sorted hashes of its set.  The ``pairs`` (a, b) are compared first.  What is
     still apart within one of the ``families`` (family, id) is then compared in full, in
     blocks of bounded size; any two items that may be linked must have a family in common.
-    Families of fewer than ``least`` items are settled by the pairs alone.
+    Families of fewer than ``least`` items are settled by the pairs alone.  ``narrow`` may
+    replace the families once the ``parts`` (id, part) that the pairs link are known; it is meant
+    for large items, which are then also kept out of shuffles that do not need them.
     """
     pairs = materialize(pairs)
     joined = pairs
     for x in "ab":
-        joined = joined.join(items.select(F.col("id").alias(x), F.col("item").alias(f"item_{x}")), x)
+        found = _rows_of(items, pairs.select(x)) if narrow else items
+        joined = joined.join(found.select(F.col("id").alias(x), F.col("item").alias(f"item_{x}")), x)
     links = materialize(joined.select("a", "b", "item_a", "item_b").mapInArrow(_similar(grams, percent), "a long, b long"))
 
     parts = connected_components(links).select("id", F.col("component_id").alias("part"))
+    if narrow:
+        parts = materialize(parts)
+        families = narrow(parts)
     members = materialize(families.join(parts, "id", "left").select("family", "id", F.coalesce("part", "id").alias("part")))
     sizes = members.groupBy("family", "part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
     sizes = sizes.groupBy("family").agg(
@@ -109,7 +133,11 @@ def link_groups(
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     apart = materialize(sizes.select("one.family", "one.largest", blocks.alias("blocks")))
     release_shuffles(apart.sparkSession)
-    rows = members.join(apart, "family").join(items, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    rows = members.join(apart, "family")
+    if narrow:
+        rows = materialize(rows)
+        items = _rows_of(items, rows.select("id"))
+    rows = rows.join(items, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     # An item goes to its own block and to each pair of that block with another.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family",

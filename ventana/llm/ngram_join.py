@@ -159,7 +159,7 @@ def _size_classes(percent: int) -> Column:
 
 
 def _families(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(family, id): documents of a size class that hang together by merged lists.
+    """(family, size_class, id): documents of a size class that hang together by merged lists.
 
     Besides, the pairs (a, b) of hubs and other documents in families of several blocks.
     """
@@ -171,12 +171,35 @@ def _families(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     chained = connected_components(hubs.select(member("hub").alias("a"), member("id").alias("b")))
     chained = materialize(chained.select(F.col("id").alias("member"), F.col("component_id").alias("family")))
     members = hubs.select("size_class", F.explode(F.array("hub", "id")).alias("id")).distinct()
-    families = materialize(members.select(member("id"), "id").join(chained, "member").select("family", "id"))
+    families = materialize(members.select(member("id"), "size_class", "id").join(chained, "member").drop("member"))
     large = families.groupBy("family").count().where(F.col("count") > BLOCK)
     pairs = hubs.select(member("id"), F.col("hub").alias("a"), F.col("id").alias("b")).join(chained, "member")
     return families, pairs.join(large, "family", "left_semi").select("a", "b").distinct()
 
 
+def _still_apart(shared: DataFrame, families: DataFrame, common: DataFrame):
+    """Replaces families of several blocks by those of documents that may still find a link.
+
+    Chance passages tie ever more documents together as a collection grows, and comparing
+    such a family in full grows with its square.  A link that is still missing is between two
+    parts, so all lists that its documents have in common hold several parts.  Documents with
+    fewer such lists than a partner must share (``common``: id, common) have none to find.
+    """
+
+    def narrow(parts: DataFrame) -> DataFrame:
+        large = materialize(families.groupBy("family").count().where(F.col("count") > BLOCK).select("family"))
+        rows = shared.join(families.join(large, "family", "left_semi"), ["size_class", "id"], "left_semi")
+        rows = materialize(rows.join(parts, "id", "left").select("key", "size_class", "id", F.coalesce("part", "id").alias("part")))
+        lists = rows.groupBy("key", "size_class").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first != last")
+        live = materialize(rows.join(lists, ["key", "size_class"], "left_semi"))
+        enough = live.groupBy("size_class", "id").count().join(common, "id").where("count >= common")
+        live = live.join(enough, ["size_class", "id"], "left_semi").select("key", "size_class", "id")
+        narrower, _ = _families(shared_keys(live, "size_class"))
+        return families.join(large, "family", "left_anti").unionByName(narrower)
+
+    return narrow
+
+
 def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` %.
 
@@ -214,7 +237,8 @@ def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80)
     sets = materialize(texts.mapInArrow(_sets(size, needed), "id long, item array<long>"))
 
     families, pairs = _families(shared)
-    groups = link_groups(pairs, families, sets, _stored_set, percent, least=2)
+    narrow = _still_apart(shared, families, known.select("id", "common"))
+    groups = link_groups(pairs, families, sets, _stored_set, percent, least=2, narrow=narrow)
     members = classes.join(groups, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     alone = sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return sizes.where("n_shingles > 0").join(members, "same").select("doc_id", "n_shingles", "component_id").union(alone)
