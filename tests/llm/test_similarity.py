@@ -8,6 +8,7 @@ from ventana.llm import graph, ngram_join
 from ventana.llm.line_dedup import drop_repeated_lines, shingles, signatures
 from ventana.llm.ngram_join import near_duplicate_documents
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -117,3 +118,12 @@ def test_chance_passages_do_not_grow_families(spark, small_blocks, monkeypatch):
     rows = near_duplicate_documents(spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], DOCS)).collect()
     assert {r.doc_id: r.component_id for r in rows} == {k: k % 12 for k in range(24)}
     assert all(x.blocks == 1 for x in compared)
+
+
+def test_filter_of_few_ids_is_small(spark):
+    ids = [-(2**63), -7, 0, 5, 2**40 + 3, 2**63 - 1, *range(1000, 3000)]
+    bitmap = graph.id_filter(spark.createDataFrame([(x,) for x in ids], "id long"))
+    assert bitmap.nbytes <= 64 * len(ids)
+    assert graph.in_filter(bitmap, np.array(ids)).all()
+    others = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 10_000)
+    assert graph.in_filter(bitmap, others).mean() < 0.1

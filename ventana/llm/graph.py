@@ -21,7 +21,7 @@ from ventana.operators.components import connected_components
 from ventana.operators.ranking import materialize
 from ventana.session import release_shuffles
 
-#: Bits of an id filter: 16 MB, whatever the number of ids.
+#: Most bits of an id filter: 16 MB, whatever the number of ids.
 FILTER_BITS = 1 << 27
 
 #: Items of a block when a family is compared in full.
@@ -32,10 +32,10 @@ COUNTERS = 1 << 20
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size over the single long column of ``ids``.
+    """A bitmap over the first column of ``ids`` (long), of at most FILTER_BITS.
 
     It lets tasks skip most rows that a later join would drop; ids may share a bit, so
-    the join is still needed.
+    the join is still needed.  Every worker keeps a copy on disk, so few ids get few bits.
     """
     bit = F.pmod(F.col(ids.columns[0]), F.lit(FILTER_BITS)) + 1
     rows = (
@@ -47,12 +47,16 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     out = np.zeros(FILTER_BITS // 8, np.uint8)
     for bucket, bits in rows:
         out[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(bytes(bits), np.uint8)
+    # Half the bits are the two halves laid over each other; 32 bits for each id are enough.
+    held = int(np.bitwise_count(out).sum())
+    while len(out) > 4096 and len(out) * 4 >= 32 * held:
+        out = out[: len(out) // 2] | out[len(out) // 2 :]
     return out
 
 
 def in_filter(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which ``ids`` may be in the filter."""
-    bit = ids % FILTER_BITS
+    bit = ids % (8 * len(bitmap))
     return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
