@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from ventana.llm import graph, ngram_join
+from ventana.llm import graph, line_dedup, ngram_join
 from ventana.llm.line_dedup import drop_repeated_lines, shingles, signatures
 from ventana.llm.ngram_join import near_duplicate_documents
 
@@ -127,3 +128,23 @@ def test_filter_of_few_ids_is_small(spark):
     assert graph.in_filter(bitmap, np.array(ids)).all()
     others = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 10_000)
     assert graph.in_filter(bitmap, others).mean() < 0.1
+
+
+def test_comparing_few_lines_takes_little_memory():
+    sets = [np.arange(k, k + 100, dtype=np.uint64) for k in range(3)]
+    tracemalloc.start()
+    rarest = graph._rarest(sets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in rarest] == [21] * 3
+    assert peak < 1 << 20
+
+
+def test_shingles_of_lines_hashed_in_portions(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PIECE", 40)
+    lines = ["", "ab", "abcdefg", "abcabcabcabcabc", "ñandú \U0001f600 " * 9, "x" * 100, "the last of the lines"]
+    found = list(line_dedup._shingle_sets(pa.array(lines)))
+    for line, one in zip(lines, found, strict=True):
+        padded = line.ljust(7, "\0")
+        assert len(one) == len({padded[k : k + 7] for k in range(len(padded) - 6)})
+        assert (one == shingles(pa.scalar(line))).all()

@@ -27,7 +27,7 @@ FILTER_BITS = 1 << 27
 #: Items of a block when a family is compared in full.
 BLOCK = 1000
 
-#: Counters that tell common hashes of a block from rare ones.
+#: Most counters that tell common hashes of a block from rare ones.
 COUNTERS = 1 << 20
 
 
@@ -105,8 +105,8 @@ def link_groups(
 ) -> DataFrame:
     """Components (id, component_id) of items whose sets reach a Jaccard similarity.
 
-    ``items`` holds (id, item) for all ids and ``grams`` turns the Arrow scalar of an item
-    into the sorted hashes of its set.  The ``pairs`` (a, b) are compared first.  What is
+    ``items`` holds (id, item) for all ids and ``grams`` turns an Arrow array of items
+    into the sorted hashes of each one's set.  The ``pairs`` (a, b) are compared first.  What is
     still apart within one of the ``families`` (family, id) is then compared in full, in
     blocks of bounded size; any two items that may be linked must have a family in common.
     Families of fewer than ``least`` items are settled by the pairs alone.  ``narrow`` may
@@ -159,6 +159,14 @@ def link_groups(
     return connected_components(links.union(more))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for short arrays much faster than ``np.unique``."""
+    values = np.sort(values)
+    keep = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
 def overlap(one: np.ndarray, other: np.ndarray) -> int:
     """Common values of two sorted sets, by binary search of the shorter in the longer."""
     short, long = sorted((one, other), key=len)
@@ -170,7 +178,7 @@ def _similar(grams: Callable, percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(map(grams, batch.column(2)), map(grams, batch.column(3))):
+            for one, other in zip(grams(batch.column(2)), grams(batch.column(3))):
                 common = overlap(one, other)
                 keep.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -182,14 +190,17 @@ def _rarest(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """The n - T + 1 rarest of the n hashes of every set, where T of them must be in any linked set.
 
     All sets follow the same order, by how often a hash's counter was met and then by the hash,
-    so two linked sets have one of these in common.
+    so two linked sets have one of these in common.  Small blocks, which are many, get few
+    counters: touching fresh memory would take longer than the comparison.
     """
-    met = np.zeros(COUNTERS, np.uint64)
+    counters = min(COUNTERS, 1 << (4 * sum(map(len, sets))).bit_length())
+    last = np.uint64(counters - 1)
+    met = np.zeros(counters, np.uint64)
     for one in sets:
-        met[one & np.uint64(COUNTERS - 1)] += np.uint64(1)
+        met[one & last] += np.uint64(1)
     out = []
     for one in sets:
-        order = met[one & np.uint64(COUNTERS - 1)] << np.uint64(44) | one >> np.uint64(20)
+        order = met[one & last] << np.uint64(44) | one >> np.uint64(20)
         out.append(one[np.argsort(order, kind="stable")[: len(one) + 1 + (-percent * len(one)) // 100]])
     return out
 
@@ -209,7 +220,7 @@ def _compare_block(grams: Callable, percent: int):
         found: list[tuple[int, int]] = []
         if asks.any():
             within = table["i"][0] == table["j"][0]
-            sets = [grams(x).view(np.uint64) for x in table["item"]]
+            sets = [x for chunk in table["item"].chunks for x in grams(chunk)]
             lengths = np.array([len(x) for x in sets])
             _, group = np.unique(parts, return_inverse=True)
             root = np.arange(group.max() + 1)
@@ -224,7 +235,7 @@ def _compare_block(grams: Callable, percent: int):
                 start, end = (np.searchsorted(listed, rarest[k], side) for side in ("left", "right"))
                 sizes = end - start
                 at = np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                near = np.unique(owner[at])
+                near = distinct(owner[at])
                 near = near[(100 * np.minimum(lengths[near], lengths[k]) >= percent * np.maximum(lengths[near], lengths[k]))]
                 near = near[root[group[near]] != root[group[k]]]
                 for other in (near if within else near[own[near] != own[k]]).tolist():

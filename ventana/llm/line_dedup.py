@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventana.llm.graph import hub_pairs, id_filter, in_filter, link_groups, shared_keys
+from ventana.llm.graph import distinct, hub_pairs, id_filter, in_filter, link_groups, shared_keys
 from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
@@ -49,7 +49,8 @@ def _pieces(lines: list[str]) -> Iterator[tuple[list[int], list[str]]]:
 
 def _rolling(codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every run of SHINGLE characters."""
-    hashes = codes[: len(codes) - SHINGLE + 1].astype(np.uint64)
+    codes = codes.astype(np.uint64)
+    hashes = codes[: len(codes) - SHINGLE + 1].copy()
     for k in range(1, SHINGLE):
         hashes *= _MIX
         hashes += codes[k : len(codes) - SHINGLE + 1 + k]
@@ -112,8 +113,22 @@ def _chosen(bitmap):
 
 def shingles(line: pa.Scalar) -> np.ndarray:
     """Sorted hashes of the distinct character shingles of a line."""
-    codes = np.frombuffer(line.as_py().ljust(SHINGLE, "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.unique(_rolling(codes))
+    return next(_shingle_sets(pa.array([line.as_py()])))
+
+
+def _shingle_sets(lines: pa.Array) -> Iterator[np.ndarray]:
+    """``shingles`` of every line, hashed in portions: most lines are too short for calls of their own."""
+    texts, held = [], 0
+    for row, line in enumerate(lines.to_pylist(), 1):
+        texts.append(line.ljust(SHINGLE, "\0"))
+        held += len(texts[-1])
+        if held >= _PIECE or row == len(lines):
+            hashes = _rolling(np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32))
+            start = 0
+            for text in texts:
+                yield distinct(hashes[start : start + len(text) - SHINGLE + 1])
+                start += len(text)
+            texts, held = [], 0
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -135,7 +150,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     compared = materialize(lines.select("id", "line").mapInArrow(_chosen(needed), "id long, item string").dropDuplicates(["id"]))
 
     same_band = shared.select(F.col("key").alias("family"), "id")
-    groups = link_groups(hub_pairs(shared), same_band, compared, shingles, SIMILARITY)
+    groups = link_groups(hub_pairs(shared), same_band, compared, _shingle_sets, SIMILARITY)
     places = lines.select("id", "doc_id", "line_no").join(groups, "id", "left")
     places = places.select("doc_id", "line_no", F.coalesce("component_id", "id").alias("component"))
     first = places.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")

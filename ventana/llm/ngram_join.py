@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventana.llm.graph import BLOCK, connected_components, id_filter, in_filter, link_groups, shared_keys
+from ventana.llm.graph import BLOCK, connected_components, distinct, id_filter, in_filter, link_groups, shared_keys
 from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
@@ -62,7 +62,7 @@ def ngram_set(text: str | None, size: int) -> np.ndarray:
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[k : len(hashes) - width + 1 + k]
     grams ^= grams >> np.uint64(31)
     grams *= np.uint64(0xBF58476D1CE4E5B9)
-    return np.unique(grams ^ (grams >> np.uint64(29)))
+    return distinct(grams ^ (grams >> np.uint64(29)))
 
 
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, str | None]]:
@@ -148,8 +148,8 @@ def _sets(size: int, chosen):
     return run
 
 
-def _stored_set(item: pa.Scalar) -> np.ndarray:
-    return item.values.to_numpy().view(np.uint64)
+def _stored_sets(items: pa.ListArray) -> Iterator[np.ndarray]:
+    return (item.values.to_numpy().view(np.uint64) for item in items)
 
 
 def _size_classes(percent: int) -> Column:
@@ -238,7 +238,7 @@ def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80)
 
     families, pairs = _families(shared)
     narrow = _still_apart(shared, families, known.select("id", "common"))
-    groups = link_groups(pairs, families, sets, _stored_set, percent, least=2, narrow=narrow)
+    groups = link_groups(pairs, families, sets, _stored_sets, percent, least=2, narrow=narrow)
     members = classes.join(groups, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     alone = sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return sizes.where("n_shingles > 0").join(members, "same").select("doc_id", "n_shingles", "component_id").union(alone)
