@@ -94,6 +94,10 @@ def _rows_of(items: DataFrame, ids: DataFrame) -> DataFrame:
     return items.where(chosen("id"))
 
 
+def _each(grams: Callable) -> Callable:
+    return lambda items: (grams(x).view(np.uint64) for x in items)
+
+
 def link_groups(
     pairs: DataFrame,
     families: DataFrame,
@@ -102,11 +106,12 @@ def link_groups(
     percent: int,
     least: int = 3,
     narrow: Callable[[DataFrame], DataFrame] | None = None,
+    many: Callable | None = None,
 ) -> DataFrame:
     """Components (id, component_id) of items whose sets reach a Jaccard similarity.
 
-    ``items`` holds (id, item) for all ids and ``grams`` turns an Arrow array of items
-    into the sorted hashes of each one's set.  The ``pairs`` (a, b) are compared first.  What is
+    ``items`` holds (id, item) for all ids and ``grams`` turns the Arrow scalar of an item
+    into the sorted hashes of its set; ``many``, if given, does so for an Arrow array of items.  The ``pairs`` (a, b) are compared first.  What is
     still apart within one of the ``families`` (family, id) is then compared in full, in
     blocks of bounded size; any two items that may be linked must have a family in common.
     Families of fewer than ``least`` items are settled by the pairs alone.  ``narrow`` may
@@ -118,7 +123,7 @@ def link_groups(
     for x in "ab":
         found = _rows_of(items, pairs.select(x)) if narrow else items
         joined = joined.join(found.select(F.col("id").alias(x), F.col("item").alias(f"item_{x}")), x)
-    links = materialize(joined.select("a", "b", "item_a", "item_b").mapInArrow(_similar(grams, percent), "a long, b long"))
+    links = materialize(joined.select("a", "b", "item_a", "item_b").mapInArrow(_similar(many or _each(grams), percent), "a long, b long"))
 
     parts = connected_components(links).select("id", F.col("component_id").alias("part"))
     if narrow:
@@ -153,7 +158,7 @@ def link_groups(
         "part",
         "item",
     )
-    more = rows.groupBy("family", "i", "j").applyInArrow(_compare_block(grams, percent), "a long, b long")
+    more = rows.groupBy("family", "i", "j").applyInArrow(_compare_block(grams, percent, many), "a long, b long")
     more = materialize(more)
     release_shuffles(more.sparkSession)
     return connected_components(links.union(more))
@@ -205,7 +210,7 @@ def _rarest(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return out
 
 
-def _compare_block(grams: Callable, percent: int):
+def _compare_block(grams: Callable, percent: int, many: Callable | None = None):
     """Links within a block, or between two, without those that merge nothing.
 
     A T-occurrence search: the short lists of an item's hashes are merged, which gives the items
@@ -213,6 +218,7 @@ def _compare_block(grams: Callable, percent: int):
     Items that do not ask are linked already, and an item that is found to belong to them need
     not ask any more, since every item that is still apart does.
     """
+    sets_of = many or _each(grams)
 
     def run(table: pa.Table) -> pa.Table:
         asks, own = table["asks"].to_numpy(), table["own"].to_numpy()
@@ -220,7 +226,7 @@ def _compare_block(grams: Callable, percent: int):
         found: list[tuple[int, int]] = []
         if asks.any():
             within = table["i"][0] == table["j"][0]
-            sets = [x for chunk in table["item"].chunks for x in grams(chunk)]
+            sets = [x for chunk in table["item"].chunks for x in sets_of(chunk)]
             lengths = np.array([len(x) for x in sets])
             _, group = np.unique(parts, return_inverse=True)
             root = np.arange(group.max() + 1)

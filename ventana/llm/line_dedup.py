@@ -150,7 +150,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     compared = materialize(lines.select("id", "line").mapInArrow(_chosen(needed), "id long, item string").dropDuplicates(["id"]))
 
     same_band = shared.select(F.col("key").alias("family"), "id")
-    groups = link_groups(hub_pairs(shared), same_band, compared, _shingle_sets, SIMILARITY)
+    groups = link_groups(hub_pairs(shared), same_band, compared, shingles, SIMILARITY, many=_shingle_sets)
     places = lines.select("id", "doc_id", "line_no").join(groups, "id", "left")
     places = places.select("doc_id", "line_no", F.coalesce("component_id", "id").alias("component"))
     first = places.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
