@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from ventana.llm import language_id
 from ventana.llm.language_id import fit_language_model, identify_languages, packed_grams
@@ -133,3 +135,15 @@ def test_all_examples_calibrate_scores():
 def test_steps_never_fall():
     x, y = monotone(np.array([3.0, 1.0, 2.0, 4.0]), np.array([0.0, 0.0, 1.0, 1.0]))
     assert (np.diff(x) > 0).all() and (np.diff(y) >= 0).all()
+
+
+def test_counting_long_batches_takes_little_memory():
+    """Random letters, made up for the test: 3 million characters in one batch."""
+    letters = "".join(random.Random(4).choices("abcdefgh ", k=3000))
+    batch = pa.record_batch([pa.array([letters] * 1000), pa.array(["aa"] * 1000)], ["text", "lang"])
+    tracemalloc.start()
+    counted = sum(sum(x.column(2).to_pylist()) for x in language_id._count([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 1000 * len(packed_grams([letters])[0])
+    assert peak < 100 << 20

@@ -36,8 +36,8 @@ UNKNOWN = "und"
 _DISCOUNT = 0.75
 _UNIT = np.uint64(16)
 _LETTER = np.fromiter((chr(k).isalpha() for k in range(1 << 16)), bool, 1 << 16)
-#: Characters handled at a time when counting and when scoring.
-_COUNTED, _SCORED = 4_000_000, 400_000
+#: Characters handled at a time when counting and when scoring, which bounds the memory of a worker.
+_COUNTED, _SCORED = 1_000_000, 400_000
 
 
 def _before_last() -> Column:
