@@ -102,12 +102,14 @@ def test_groups_of_families_larger_than_a_block(spark, small_blocks):
 
 def test_chance_passages_do_not_grow_families(spark, small_blocks, monkeypatch):
     """Twelve made-up texts and their near copies, each with a passage of the next text."""
-    compared, compute = [], graph.materialize
+    compared, pairs, compute = [], [], graph.materialize
 
     def noted(df):
         out = compute(df)
         if "blocks" in out.columns and "largest" in out.columns:
             compared.extend(out.collect())
+        if out.columns == ["a", "b"]:
+            pairs.append({(r.a, r.b) for r in out.collect()})
         return out
 
     monkeypatch.setattr(graph, "materialize", noted)
@@ -119,6 +121,7 @@ def test_chance_passages_do_not_grow_families(spark, small_blocks, monkeypatch):
     rows = near_duplicate_documents(spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], DOCS)).collect()
     assert {r.doc_id: r.component_id for r in rows} == {k: k % 12 for k in range(24)}
     assert all(x.blocks == 1 for x in compared)
+    assert pairs[0] == {(k, k + 12) for k in range(12)}
 
 
 def test_filter_of_few_ids_is_small(spark):

@@ -83,7 +83,7 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
     return shared.where("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
 
 
-def _rows_of(items: DataFrame, ids: DataFrame) -> DataFrame:
+def rows_of(items: DataFrame, ids: DataFrame) -> DataFrame:
     """``items`` without most rows whose id is not in ``ids``, so that their sets are not shuffled."""
     needed = items.sparkSession.sparkContext.broadcast(id_filter(ids))
 
@@ -121,7 +121,7 @@ def link_groups(
     pairs = materialize(pairs)
     joined = pairs
     for x in "ab":
-        found = _rows_of(items, pairs.select(x)) if narrow else items
+        found = rows_of(items, pairs.select(x)) if narrow else items
         joined = joined.join(found.select(F.col("id").alias(x), F.col("item").alias(f"item_{x}")), x)
     links = materialize(joined.select("a", "b", "item_a", "item_b").mapInArrow(_similar(many or _each(grams), percent), "a long, b long"))
 
@@ -145,7 +145,7 @@ def link_groups(
     rows = members.join(apart, "family")
     if narrow:
         rows = materialize(rows)
-        items = _rows_of(items, rows.select("id"))
+        items = rows_of(items, rows.select("id"))
     rows = rows.join(items, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     # An item goes to its own block and to each pair of that block with another.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(

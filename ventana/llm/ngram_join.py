@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventana.llm.graph import BLOCK, connected_components, distinct, id_filter, in_filter, link_groups, shared_keys
+from ventana.llm.graph import BLOCK, connected_components, distinct, id_filter, in_filter, link_groups, rows_of, shared_keys
 from ventana.operators.ranking import materialize
 from ventana.session import ship_package
 from ventana.sources.tables import read_table
@@ -158,22 +158,25 @@ def _size_classes(percent: int) -> Column:
     return F.array(own, own + 1)
 
 
-def _families(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _families(shared: DataFrame, common: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(family, size_class, id): documents of a size class that hang together by merged lists.
 
-    Besides, the pairs (a, b) of hubs and other documents in families of several blocks.
+    Besides, pairs (a, b) of hubs and other documents in families of several blocks: those with as
+    many lists as a partner must share (``common``: id, common).  Others seldom are a link, and
+    comparing a family finds the links among them.
     """
 
     def member(column: str) -> Column:
         return F.xxhash64(column, "size_class").alias("member")
 
-    hubs = materialize(shared.where("id != hub").select("size_class", "hub", "id").distinct())
+    hubs = materialize(shared.where("id != hub").groupBy("size_class", "hub", "id").agg(F.count("*").alias("lists")))
     chained = connected_components(hubs.select(member("hub").alias("a"), member("id").alias("b")))
     chained = materialize(chained.select(F.col("id").alias("member"), F.col("component_id").alias("family")))
     members = hubs.select("size_class", F.explode(F.array("hub", "id")).alias("id")).distinct()
     families = materialize(members.select(member("id"), "size_class", "id").join(chained, "member").drop("member"))
     large = families.groupBy("family").count().where(F.col("count") > BLOCK)
-    pairs = hubs.select(member("id"), F.col("hub").alias("a"), F.col("id").alias("b")).join(chained, "member")
+    pairs = hubs.join(common, "id").where("lists >= common")
+    pairs = pairs.select(member("id"), F.col("hub").alias("a"), F.col("id").alias("b")).join(chained, "member")
     return families, pairs.join(large, "family", "left_semi").select("a", "b").distinct()
 
 
@@ -188,13 +191,15 @@ def _still_apart(shared: DataFrame, families: DataFrame, common: DataFrame):
 
     def narrow(parts: DataFrame) -> DataFrame:
         large = materialize(families.groupBy("family").count().where(F.col("count") > BLOCK).select("family"))
-        rows = shared.join(families.join(large, "family", "left_semi"), ["size_class", "id"], "left_semi")
-        rows = materialize(rows.join(parts, "id", "left").select("key", "size_class", "id", F.coalesce("part", "id").alias("part")))
+        members = families.join(large, "family", "left_semi").join(parts, "id", "left")
+        members = materialize(members.select("size_class", "id", F.coalesce("part", "id").alias("part")))
+        rows = rows_of(shared.select("key", "size_class", "id"), members.select("id"))
+        rows = materialize(rows.join(members, ["size_class", "id"]))
         lists = rows.groupBy("key", "size_class").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first != last")
         live = materialize(rows.join(lists, ["key", "size_class"], "left_semi"))
         enough = live.groupBy("size_class", "id").count().join(common, "id").where("count >= common")
         live = live.join(enough, ["size_class", "id"], "left_semi").select("key", "size_class", "id")
-        narrower, _ = _families(shared_keys(live, "size_class"))
+        narrower, _ = _families(shared_keys(live, "size_class"), common)
         return families.join(large, "family", "left_anti").unionByName(narrower)
 
     return narrow
@@ -236,8 +241,9 @@ def near_duplicate_documents(docs: DataFrame, size: int = 5, percent: int = 80)
     needed = sc.broadcast(id_filter(shared.select("id")))
     sets = materialize(texts.mapInArrow(_sets(size, needed), "id long, item array<long>"))
 
-    families, pairs = _families(shared)
-    narrow = _still_apart(shared, families, known.select("id", "common"))
+    common = known.select("id", "common")
+    families, pairs = _families(shared, common)
+    narrow = _still_apart(shared, families, common)
     groups = link_groups(pairs, families, sets, _stored_set, percent, least=2, narrow=narrow)
     members = classes.join(groups, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     alone = sizes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
