@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ventana.llm import graph
+from ventana.llm import graph, line_dedup
 
 
 def _linked(one: set, other: set) -> bool:
@@ -23,8 +25,10 @@ def _roots(ids: range, links: list[tuple[int, int]]) -> list[int]:
 
 @pytest.mark.parametrize("between", [False, True])
 @pytest.mark.parametrize("counters", [1, 64, 1 << 20])
-def test_blocks_find_all_groups(monkeypatch, between, counters):
+@pytest.mark.parametrize("cells", [0, graph.CELLS])
+def test_blocks_find_all_groups(monkeypatch, between, counters, cells):
     monkeypatch.setattr(graph, "COUNTERS", counters)
+    monkeypatch.setattr(graph, "CELLS", cells)
     rng = np.random.default_rng(3)
     base = [rng.choice(1000, 30, replace=False) for _ in range(5)]
     sets = []
@@ -41,3 +45,24 @@ def test_blocks_find_all_groups(monkeypatch, between, counters):
     assert all(_linked(sets[x["a"]], sets[x["b"]]) for x in found)
     want = [(a, b) for a in ids for b in ids if a < b and (not between or own[a] != own[b]) and _linked(sets[a], sets[b])]
     assert _roots(ids, [(x["a"], x["b"]) for x in found]) == _roots(ids, want)
+
+
+def test_hashing_long_lines_takes_little_memory():
+    lines = ["".join(map(chr, np.random.default_rng(k).integers(97, 123, 400_000))) for k in range(5)]
+    tracemalloc.start()
+    table = line_dedup.signatures(lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
+    assert len(np.unique(table[:, 0])) == len(lines)
+
+
+def test_small_blocks_are_compared_without_sorting_each_item(monkeypatch):
+    monkeypatch.setattr(graph, "_rarest", lambda *_: pytest.fail("a small block took the way of large ones"))
+    sets = [[1, 2, 3, 4, 5], [1, 2, 3, 4], [], []]
+    table = pa.table({
+        "i": [0] * 4, "j": [0] * 4, "own": [0] * 4, "asks": [False, True, True, True], "id": [10, 20, 30, 40],
+        "part": [10, 20, 30, 40], "item": pa.array(sets, pa.list_(pa.int64())),
+    })
+    found = graph._compare_block(lambda x: x.values.to_numpy(), 80)(table).to_pylist()
+    assert [sorted(x.values()) for x in found] == [[10, 20]]

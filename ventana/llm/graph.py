@@ -30,6 +30,9 @@ BLOCK = 1000
 #: Most counters that tell common hashes of a block from rare ones.
 COUNTERS = 1 << 20
 
+#: Most cells (items times hashes) of a block that is compared by a table of who holds what.
+CELLS = 1 << 22
+
 
 def id_filter(ids: DataFrame) -> np.ndarray:
     """A bitmap over the first column of ``ids`` (long), of at most FILTER_BITS.
@@ -210,10 +213,36 @@ def _rarest(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     return out
 
 
+def _links_of_few(sets: list[np.ndarray], asks: np.ndarray, part: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links, as positions, of the sets that ask with those of another ``part``, without those that merge nothing.
+
+    A row of bits for each set tells which hashes of the block it holds, so an item is compared
+    with all others at once.
+    """
+    lengths = np.array([len(x) for x in sets])
+    hashes = np.concatenate(sets)
+    order = np.argsort(hashes, kind="stable")  # merges the sorted sets, which is faster than sorting anew
+    hashes = hashes[order]
+    column = np.cumsum(np.append(False, hashes[1:] != hashes[:-1])[: len(hashes)])
+    holds = np.zeros((len(sets), len(hashes) // 64 * 64 + 64), bool)
+    holds[np.repeat(np.arange(len(sets)), lengths)[order], column] = True
+    bits = np.packbits(holds, axis=1).view(np.uint64)
+    part, found = part.copy(), []
+    for k in np.flatnonzero(asks).tolist():
+        common = np.bitwise_count(bits & bits[k]).sum(axis=1, dtype=np.int64)
+        linked = (common > 0) & (100 * common >= percent * (lengths + lengths[k] - common))
+        for other in np.flatnonzero(linked & (part != part[k])).tolist():
+            if part[other] != part[k]:
+                part[part == part[other]] = part[k]
+                found.append((k, other))
+    return found
+
+
 def _compare_block(grams: Callable, percent: int, many: Callable | None = None):
     """Links within a block, or between two, without those that merge nothing.
 
-    A T-occurrence search: the short lists of an item's hashes are merged, which gives the items
+    Most blocks are small and compared by ``_links_of_few``.  For the others this is
+    a T-occurrence search: the short lists of an item's hashes are merged, which gives the items
     that may be linked with it; its other hashes are only probed, by binary search in their sets.
     Items that do not ask are linked already, and an item that is found to belong to them need
     not ask any more, since every item that is still apart does.
@@ -228,6 +257,9 @@ def _compare_block(grams: Callable, percent: int, many: Callable | None = None):
             within = table["i"][0] == table["j"][0]
             sets = [x for chunk in table["item"].chunks for x in sets_of(chunk)]
             lengths = np.array([len(x) for x in sets])
+            if within and len(sets) * int(lengths.sum()) <= CELLS:
+                few = np.array(_links_of_few(sets, asks, parts, percent), np.int64).reshape(-1, 2)
+                return pa.table({"a": ids[few[:, 0]], "b": ids[few[:, 1]]})
             _, group = np.unique(parts, return_inverse=True)
             root = np.arange(group.max() + 1)
 

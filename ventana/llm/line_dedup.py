@@ -27,7 +27,8 @@ SIMILARITY = 80
 #: Bands and rows of a signature: lines at a similarity of exactly 0.8 share a band with
 #: a probability of 0.995, lines at 0.9 with one over 0.9999.
 BANDS, ROWS = 10, 4
-_PIECE = 1_000_000
+#: Characters that are hashed at once: few enough for the arrays to stay in a core's cache.
+_PIECE = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
